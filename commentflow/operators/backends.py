@@ -20,13 +20,14 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
 from commentflow.functions.messages import MODEL_ERROR
 from commentflow.functions.scoring import LOGIT_SCALE, MAX_CONTENT_TOKENS, standin_logits
 from commentflow.functions.text import WHITESPACE
+from commentflow.session import ship_package
 
 LOGITS_SCHEMA = "logit0 double, logit1 double, error string"
 
@@ -61,6 +62,7 @@ class PythonModel:
                 yield _score_isolated(model, texts, batch_size)
 
         col = F.col(text) if isinstance(text, str) else text
+        ship_package(SparkSession.getActiveSession())
         return infer(col)
 
 
