@@ -11,8 +11,11 @@ from __future__ import annotations
 import logging
 import os
 
-from pyspark.sql import DataFrame, Window
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.functions import pandas_udf
 
 from commentflow.functions.messages import message_encode
 from commentflow.functions.text import (
@@ -24,6 +27,7 @@ from commentflow.functions.text import (
     strip_text,
     words,
 )
+from commentflow.session import ship_package
 
 log = logging.getLogger(__name__)
 
@@ -211,6 +215,41 @@ def shingles(comment_col) -> F.Column:
     return F.array_sort(F.array_distinct(F.when(F.size(w) < 3, w).otherwise(tri)))
 
 
+_MERSENNE = (1 << 61) - 1
+
+
+def _minhash_params(n: int, seed: int = 7):
+    rng = np.random.default_rng(seed)
+    a = rng.integers(1, 1 << 31, size=n, dtype=np.uint64)
+    b = rng.integers(0, 1 << 31, size=n, dtype=np.uint64)
+    return a, b
+
+
+def minhash_bands(hashes, bands: int, rows_per_band: int, seed: int = 7):
+    """Band keys of a MinHash signature of an ``array<bigint>`` of element hashes.
+
+    The signature takes ``bands * rows_per_band`` hash functions
+    ``(a * x + b) mod (2^31 - 1)`` over the low 31 bits of each element hash,
+    vectorised with numpy per set; each band's key hashes its rows together.
+    """
+    n = bands * rows_per_band
+    a, b = _minhash_params(n, seed)
+    weights = np.array([(1 << (13 * i)) % _MERSENNE for i in range(rows_per_band)], dtype=np.uint64)
+
+    @pandas_udf("array<bigint>")
+    def band_keys(col: pd.Series) -> pd.Series:
+        out = []
+        for hs in col:
+            x = (np.asarray(hs, dtype=np.int64).astype(np.uint64) & np.uint64(0x7FFFFFFF))
+            sig = ((a[:, None] * x[None, :] + b[:, None]) % np.uint64(2147483647)).min(axis=1)
+            keys = (sig.reshape(bands, rows_per_band) * weights[None, :]).sum(axis=1) % np.uint64(_MERSENNE)
+            out.append(keys.astype(np.int64))
+        return pd.Series(out)
+
+    ship_package(SparkSession.getActiveSession())
+    return band_keys(hashes)
+
+
 def near_duplicate_comments(
     published: DataFrame,
     min_jaccard: float = 0.8,
@@ -233,20 +272,10 @@ def near_duplicate_comments(
         .withColumn("set_id", F.sha2(F.concat_ws("\n", "sh"), 256))
     )
     sets = docs.select("set_id", "sh").dropDuplicates(["set_id"])
-    n_hash = bands * rows_per_band
     hashed = F.transform("sh", lambda s: F.xxhash64(s))
-    sig = F.transform(
-        F.sequence(F.lit(0), F.lit(n_hash - 1)),
-        lambda i: F.array_min(F.transform(hashed, lambda h: F.xxhash64(h, i))),
-    )
-    band_keys = F.transform(
-        F.sequence(F.lit(0), F.lit(bands - 1)),
-        lambda b: F.struct(b.alias("band"), F.xxhash64(F.slice(F.col("_sig"), b * rows_per_band + 1, rows_per_band)).alias("key")),
-    )
     buckets = (
-        sets.select("set_id", sig.alias("_sig"))
-        .select("set_id", F.explode(band_keys).alias("bk"))
-        .select("set_id", "bk.band", "bk.key")
+        sets.select("set_id", minhash_bands(hashed, bands, rows_per_band).alias("_keys"))
+        .select("set_id", F.posexplode("_keys").alias("band", "key"))
     )
     a, b = buckets.alias("a"), buckets.alias("b")
     cand = (

@@ -1,14 +1,15 @@
 """Evaluation against the corpus classes, score calibration and a trained text classifier.
 
 All fitting runs on Spark ML: the classifier is a pipeline of a whitespace
-tokenizer, word and word-pair hashing, IDF weighting and logistic regression.
+tokenizer, word hashing and multinomial Naive Bayes; the calibration is a
+Newton fit of a logistic curve on grouped logits.
 """
 
 from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF, IDF, NGram, RegexTokenizer, VectorAssembler
+from pyspark.ml.classification import NaiveBayes
+from pyspark.ml.feature import HashingTF, RegexTokenizer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -81,32 +82,48 @@ def threshold_sweep(corpus_scores: DataFrame, thresholds: list[float] = THRESHOL
                        recall.alias("recall"), f1.alias("f1"))
 
 
-def calibrate_scores(corpus_scores: DataFrame, max_iter: int = 1000, tol: float = 1e-12) -> DataFrame:
+def calibrate_scores(corpus_scores: DataFrame, max_iter: int = 50, tol: float = 1e-12) -> DataFrame:
     """Fit ``q = 1/(1+exp(-(a*x + b)))`` of the logit ``x`` to the classes by unpenalised log loss.
 
-    Rows are first reduced to weighted ``(x, truth)`` groups, which is exact
-    and turns a discrete logit into a few thousand rows; logistic regression
-    then fits on the weighted groups.
+    Rows are first reduced to weighted ``(x, truth)`` groups (exact, and a
+    discrete logit becomes a few thousand rows). The fit is Newton's method:
+    each step is one aggregate of the gradient and the 2x2 Hessian over the
+    groups, so the data never leaves the executors and a handful of steps
+    reach machine precision.
     """
     rows = corpus_scores.where(F.col("error").isNull()).select(
         F.col("logit1").alias("x"), truth_col().cast("double").alias("y")
     )
-    grouped = rows.groupBy("x", "y").agg(F.count(F.lit(1)).cast("double").alias("w"))
-    feats = VectorAssembler(inputCols=["x"], outputCol="features").transform(grouped)
-    lr = LogisticRegression(
-        featuresCol="features", labelCol="y", weightCol="w", regParam=0.0, elasticNetParam=0.0,
-        standardization=False, fitIntercept=True, maxIter=max_iter, tol=tol,
-    )
-    model = lr.fit(feats)
-    a = float(model.coefficients[0])
-    b = float(model.intercept)
-    z = F.lit(a) * F.col("x") + F.lit(b)
+    grouped = rows.groupBy("x", "y").agg(F.count(F.lit(1)).cast("double").alias("w")).cache()
+    x, y, w = F.col("x"), F.col("y"), F.col("w")
+    a, b = 0.0, 0.0
+    for _ in range(max_iter):
+        z = F.lit(a) * x + F.lit(b)
+        p = F.lit(1.0) / (F.lit(1.0) + F.exp(-z))
+        r = w * (p - y)
+        h = w * p * (F.lit(1.0) - p)
+        g = grouped.agg(
+            F.sum(r * x).alias("ga"), F.sum(r).alias("gb"),
+            F.sum(h * x * x).alias("haa"), F.sum(h * x).alias("hab"), F.sum(h).alias("hbb"),
+        ).first()
+        if g["hbb"] is None:
+            break
+        det = g["haa"] * g["hbb"] - g["hab"] ** 2
+        if det <= 0:
+            break
+        da = (g["hbb"] * g["ga"] - g["hab"] * g["gb"]) / det
+        db = (g["haa"] * g["gb"] - g["hab"] * g["ga"]) / det
+        a, b = a - da, b - db
+        if abs(da) + abs(db) <= tol * (1.0 + abs(a) + abs(b)):
+            break
+    z = F.lit(a) * x + F.lit(b)
     # log(1 + exp(-|z|)) + max(z, 0) - y*z is the stable log loss of a logistic output.
-    loss = F.log1p(F.exp(-F.abs(z))) + F.greatest(z, F.lit(0.0)) - F.col("y") * z
-    return grouped.agg(
-        (F.sum(F.col("w") * loss) / F.sum("w")).alias("log_loss"),
-        F.sum("w").cast("bigint").alias("n"),
+    loss = F.log1p(F.exp(-F.abs(z))) + F.greatest(z, F.lit(0.0)) - y * z
+    out = grouped.agg(
+        (F.sum(w * loss) / F.sum(w)).alias("log_loss"),
+        F.sum(w).cast("bigint").alias("n"),
     ).select(F.lit(a).alias("a"), F.lit(b).alias("b"), "log_loss", "n")
+    return out
 
 
 # -- trained classifier -------------------------------------------------------
@@ -125,16 +142,17 @@ def fold_of(n_folds: int = 5):
     return F.pmod(F.col("file_number"), F.lit(n_folds)).cast("int")
 
 
-def classifier_pipeline(num_features: int = 1 << 18, reg: float = 0.01) -> Pipeline:
+def classifier_pipeline(num_features: int = 1 << 18, smoothing: float = 1.0) -> Pipeline:
+    """Whitespace words, lower-cased and hashed into term counts, then multinomial Naive Bayes.
+
+    Naive Bayes fits in a single aggregation pass over the term counts, so
+    training cost stays one scan of the corpus however large it grows.
+    """
     tok = RegexTokenizer(inputCol="comment", outputCol="words", pattern="[" + WHITESPACE_CLASS + "]+",
                          toLowercase=True)
-    bigrams = NGram(n=2, inputCol="words", outputCol="bigrams")
-    tf1 = HashingTF(inputCol="words", outputCol="tf1", numFeatures=num_features)
-    tf2 = HashingTF(inputCol="bigrams", outputCol="tf2", numFeatures=num_features)
-    both = VectorAssembler(inputCols=["tf1", "tf2"], outputCol="tf")
-    idf = IDF(inputCol="tf", outputCol="features", minDocFreq=2)
-    lr = LogisticRegression(featuresCol="features", labelCol="y", regParam=reg, elasticNetParam=0.0, maxIter=200)
-    return Pipeline(stages=[tok, bigrams, tf1, tf2, both, idf, lr])
+    tf = HashingTF(inputCol="words", outputCol="features", numFeatures=num_features)
+    nb = NaiveBayes(featuresCol="features", labelCol="y", smoothing=smoothing, modelType="multinomial")
+    return Pipeline(stages=[tok, tf, nb])
 
 
 def predict_with(model: PipelineModel, df: DataFrame) -> DataFrame:
