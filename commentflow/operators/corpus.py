@@ -12,10 +12,8 @@ import logging
 import os
 
 import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.functions import pandas_udf
 
 from commentflow.functions.messages import message_encode
 from commentflow.functions.text import (
@@ -27,7 +25,7 @@ from commentflow.functions.text import (
     strip_text,
     words,
 )
-from commentflow.session import ship_package
+from commentflow.session import checkpoint_root
 
 log = logging.getLogger(__name__)
 
@@ -205,9 +203,12 @@ def top_words_by_label(published: DataFrame, k: int = 20, buckets: int = 64) ->
     )
 
 
-def shingles(comment_col) -> F.Column:
-    """Sorted distinct shingles: runs of three consecutive words, or the word set of a shorter text."""
-    w = words(comment_col)
+def shingles(words_col) -> F.Column:
+    """Sorted distinct shingles of a word array: runs of three consecutive words, or the word set of a shorter text.
+
+    Takes a materialised word array so the split is not re-evaluated per shingle.
+    """
+    w = words_col
     tri = F.transform(
         F.sequence(F.lit(0), F.greatest(F.size(w) - 3, F.lit(0))),
         lambda i: F.concat_ws(" ", F.slice(w, i + 1, 3)),
@@ -215,46 +216,42 @@ def shingles(comment_col) -> F.Column:
     return F.array_sort(F.array_distinct(F.when(F.size(w) < 3, w).otherwise(tri)))
 
 
-_MERSENNE = (1 << 61) - 1
+_PRIME = 2147483647  # 2^31 - 1
 
 
-def _minhash_params(n: int, seed: int = 7):
+def _minhash_params(n: int, seed: int = 7) -> list[tuple[int, int]]:
     rng = np.random.default_rng(seed)
-    a = rng.integers(1, 1 << 31, size=n, dtype=np.uint64)
-    b = rng.integers(0, 1 << 31, size=n, dtype=np.uint64)
-    return a, b
+    return [(int(a), int(b)) for a, b in zip(rng.integers(1, _PRIME, size=n), rng.integers(0, _PRIME, size=n))]
 
 
-def minhash_bands(hashes, bands: int, rows_per_band: int, seed: int = 7):
-    """Band keys of a MinHash signature of an ``array<bigint>`` of element hashes.
+def minhash_bands(sets: DataFrame, bands: int, rows_per_band: int, seed: int = 7) -> DataFrame:
+    """``set_id, band, key``: LSH band keys of a MinHash signature of each set's shingles.
 
-    The signature takes ``bands * rows_per_band`` hash functions
-    ``(a * x + b) mod (2^31 - 1)`` over the low 31 bits of each element hash,
-    vectorised with numpy per set; each band's key hashes its rows together.
+    Shingle hashes are exploded to rows and the ``bands * rows_per_band``
+    minima of ``(a * x + b) mod (2^31 - 1)`` are one grouped aggregate with
+    map-side combining, all in generated JVM code. Each band's key hashes
+    its rows of the signature together.
     """
-    n = bands * rows_per_band
-    a, b = _minhash_params(n, seed)
-    weights = np.array([(1 << (13 * i)) % _MERSENNE for i in range(rows_per_band)], dtype=np.uint64)
-
-    @pandas_udf("array<bigint>")
-    def band_keys(col: pd.Series) -> pd.Series:
-        out = []
-        for hs in col:
-            x = (np.asarray(hs, dtype=np.int64).astype(np.uint64) & np.uint64(0x7FFFFFFF))
-            sig = ((a[:, None] * x[None, :] + b[:, None]) % np.uint64(2147483647)).min(axis=1)
-            keys = (sig.reshape(bands, rows_per_band) * weights[None, :]).sum(axis=1) % np.uint64(_MERSENNE)
-            out.append(keys.astype(np.int64))
-        return pd.Series(out)
-
-    ship_package(SparkSession.getActiveSession())
-    return band_keys(hashes)
+    params = _minhash_params(bands * rows_per_band, seed)
+    x = F.col("_x")
+    ex = sets.select("set_id", F.explode(F.transform("sh", lambda s: F.xxhash64(s))).alias("_h")).withColumn(
+        "_x", F.col("_h").bitwiseAND(F.lit(0x7FFFFFFF))
+    )
+    sig = ex.groupBy("set_id").agg(
+        *[F.min((F.lit(a) * x + F.lit(b)) % F.lit(_PRIME)).alias(f"_m{i}") for i, (a, b) in enumerate(params)]
+    )
+    keys = F.array(*[
+        F.xxhash64(*[F.col(f"_m{band * rows_per_band + j}") for j in range(rows_per_band)])
+        for band in range(bands)
+    ])
+    return sig.select("set_id", F.posexplode(keys).alias("band", "key"))
 
 
 def near_duplicate_comments(
     published: DataFrame,
     min_jaccard: float = 0.8,
-    bands: int = 20,
-    rows_per_band: int = 5,
+    bands: int = 12,
+    rows_per_band: int = 4,
 ) -> DataFrame:
     """Pairs of files whose comments' shingle sets have Jaccard similarity >= ``min_jaccard``.
 
@@ -262,21 +259,20 @@ def near_duplicate_comments(
     candidate search. Distinct sets get a MinHash signature of
     ``bands * rows_per_band`` values; sets that agree on a whole band become
     candidates (a pair at similarity 0.9 is missed with probability about
-    2e-8 with the defaults). Candidates are checked with their exact Jaccard
+    3e-6 with the defaults). Candidates are checked with their exact Jaccard
     value, and set pairs are then expanded to the files holding each set.
     """
     docs = (
         published.where(F.col("comment") != F.lit(""))
-        .select("path", shingles(F.col("comment")).alias("sh"))
+        .select("path", words(F.col("comment")).alias("_w"))
+        .select("path", shingles(F.col("_w")).alias("sh"))
         .where(F.size("sh") > 0)
         .withColumn("set_id", F.sha2(F.concat_ws("\n", "sh"), 256))
     )
+    checkpoint_root(published.sparkSession)
+    docs = docs.checkpoint()
     sets = docs.select("set_id", "sh").dropDuplicates(["set_id"])
-    hashed = F.transform("sh", lambda s: F.xxhash64(s))
-    buckets = (
-        sets.select("set_id", minhash_bands(hashed, bands, rows_per_band).alias("_keys"))
-        .select("set_id", F.posexplode("_keys").alias("band", "key"))
-    )
+    buckets = minhash_bands(sets, bands, rows_per_band)
     a, b = buckets.alias("a"), buckets.alias("b")
     cand = (
         a.join(b, (F.col("a.band") == F.col("b.band")) & (F.col("a.key") == F.col("b.key")))

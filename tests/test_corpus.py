@@ -118,3 +118,15 @@ def test_near_duplicates_brute_force(spark, small):
             assert pair in got
     for pair, j in got.items():
         assert abs(exact[pair] - j) < 1e-12 and j >= 0.7
+
+
+def test_near_duplicates_find_edited_copies(spark):
+    # Made-up comments: a base text, a one-word edit of it, an exact copy and an unrelated text.
+    base = " ".join(f"tu{i}" for i in range(40))
+    edited = base.replace("tu20", "khac")
+    rows = [("p/a", "neg", base), ("p/b", "pos", edited), ("p/c", "neg", base), ("p/d", "pos", "hoan toan khac biet nhe")]
+    df = spark.createDataFrame(rows, "path string, label string, comment string")
+    got = {(r.path_a, r.path_b): r.jaccard for r in corpus.near_duplicate_comments(df).collect()}
+    assert got[("p/a", "p/c")] == 1.0
+    assert abs(got[("p/a", "p/b")] - 35 / 41) < 1e-12 and abs(got[("p/b", "p/c")] - 35 / 41) < 1e-12
+    assert not any("p/d" in k for k in got)
