@@ -206,14 +206,18 @@ def top_words_by_label(published: DataFrame, k: int = 20, buckets: int = 64) ->
 def shingles(words_col) -> F.Column:
     """Sorted distinct shingles of a word array: runs of three consecutive words, or the word set of a shorter text.
 
-    Takes a materialised word array so the split is not re-evaluated per shingle.
+    Trigrams come from zipping the array with itself shifted by one and two,
+    so the per-element lambda never refers back to the whole array (which
+    would re-evaluate it once per shingle).
     """
     w = words_col
+    n = F.size(w)
+    zipped = F.arrays_zip(w.alias("w1"), F.slice(w, 2, n).alias("w2"), F.slice(w, 3, n).alias("w3"))
     tri = F.transform(
-        F.sequence(F.lit(0), F.greatest(F.size(w) - 3, F.lit(0))),
-        lambda i: F.concat_ws(" ", F.slice(w, i + 1, 3)),
+        F.filter(zipped, lambda z: z["w3"].isNotNull()),
+        lambda z: F.concat_ws(" ", z["w1"], z["w2"], z["w3"]),
     )
-    return F.array_sort(F.array_distinct(F.when(F.size(w) < 3, w).otherwise(tri)))
+    return F.array_sort(F.array_distinct(F.when(n < 3, w).otherwise(tri)))
 
 
 _PRIME = 2147483647  # 2^31 - 1
