@@ -48,14 +48,17 @@ def envelope_extract(payload: Column | str) -> Column:
     ``[p,0]`` and ``[p]``. The variant parser rejects malformed input but
     ignores text after a complete value; requiring two elements in the first
     parse and one in the second rules out a payload that closes the array early
-    and hides trailing text.
+    and hides trailing text. The second parse only runs for payloads holding ']'.
     """
     p = _col(payload)
     two = F.try_parse_json(F.concat(F.lit("["), p, F.lit(",0]")))
-    one = F.try_parse_json(F.concat(F.lit("["), p, F.lit("]")))
     n_two = F.size(F.try_variant_get(two, "$", "array<variant>"))
-    n_one = F.size(F.try_variant_get(one, "$", "array<variant>"))
-    is_json = two.isNotNull() & one.isNotNull() & (n_two == 2) & (n_one == 1)
+    # Only a payload containing ']' can close the array early, so only those need the second parse.
+    one = F.try_parse_json(F.concat(F.lit("["), p, F.lit("]")))
+    single = F.when(~p.contains("]"), F.lit(True)).otherwise(
+        F.coalesce(F.size(F.try_variant_get(one, "$", "array<variant>")) == 1, F.lit(False))
+    )
+    is_json = two.isNotNull() & (n_two == 2) & single
 
     is_object = F.try_variant_get(two, "$[0]", "map<string,variant>").isNotNull()
     comment = F.try_variant_get(two, "$[0].comment", "variant")
