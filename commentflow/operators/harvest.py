@@ -178,3 +178,10 @@ def crawl_thread_pages(threads: DataFrame, thread_pages: DataFrame) -> DataFrame
         F.col("last_page").cast("int").alias("last_page"),
         (F.col("last_page") > F.col("num_pages")).alias("beyond_listed"),
     )
+
+
+# Page URLs in plain SQL over a ``threads`` view, used to check ``page_urls``.
+PAGE_URLS_SQL = """
+SELECT thread_id, CAST(n AS INTEGER) AS page_num, base_url || '/page-' || CAST(n AS VARCHAR) AS url
+FROM (SELECT thread_id, base_url, UNNEST(generate_series(1, num_pages)) AS n FROM threads WHERE num_pages >= 1) AS p
+"""

@@ -117,3 +117,18 @@ def producer_retry_dedup(messages: DataFrame, window_seconds: float = 60.0) -> D
         )
     )
     return kept.unionByName(never)
+
+
+# The same results in plain SQL over a ``messages`` view, used to check the operators.
+OFFSET_GAPS_SQL = """
+SELECT topic, partition_id, COUNT(*) AS n_records, MIN(msg_offset) AS min_offset,
+       MAX(msg_offset) AS max_offset, MAX(msg_offset) - MIN(msg_offset) + 1 - COUNT(*) AS n_missing
+FROM (SELECT DISTINCT topic, partition_id, msg_offset FROM messages) AS d
+GROUP BY topic, partition_id
+"""
+
+REPLAY_COUNTS_SQL = """
+SELECT topic, partition_id, msg_offset, msg_time, time_type, msg_key, msg_value, COUNT(*) AS n_copies
+FROM messages
+GROUP BY topic, partition_id, msg_offset, msg_time, time_type, msg_key, msg_value
+"""
