@@ -42,7 +42,7 @@ def shingle_hashes(hashes: Column, n_words: int) -> Column:
         return hashes
     shifted = [hashes.alias("w0"), *[F.slice(hashes, F.lit(i + 1), F.size(hashes)).alias(f"w{i}") for i in range(1, n_words)]]
     runs = F.slice(F.arrays_zip(*shifted), F.lit(1), F.greatest(F.size(hashes) - (n_words - 1), F.lit(0)))
-    return F.transform(runs, lambda z: F.xxhash64(*[z[f"w{i}"] for i in range(n_words)]))
+    return F.transform(runs, lambda z: F.xxhash64(z))
 
 
 def fits_broadcast(frame: DataFrame, max_rows: int) -> bool:

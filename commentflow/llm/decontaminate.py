@@ -28,8 +28,8 @@ BREAKS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
 def word_hashes(text: Column) -> Column:
     """Hashes of the lower-cased words of a text; null has none."""
-    words = F.filter(F.split(ascii_lower(F.coalesce(text, F.lit(""))), BREAKS), lambda w: w != F.lit(""))
-    return F.transform(words, lambda w: F.xxhash64(w))
+    words = F.filter(F.split(F.coalesce(text, F.lit("")), BREAKS), lambda w: w != F.lit(""))
+    return F.transform(words, lambda w: F.xxhash64(ascii_lower(w)))
 
 
 def _item_shingles(benchmark: DataFrame, window_words: int, shingle_words: int) -> DataFrame:
@@ -138,6 +138,7 @@ def contamination(docs: DataFrame, benchmark: DataFrame, **options) -> DataFrame
             F.size(F.array_distinct(F.flatten(F.collect_list("words")))).cast("bigint").alias("n_hit"),
             F.sort_array(F.collect_set("item_id")).alias("item_ids"),
         )
+        .checkpoint()  # small; a table of its own lets the join below split texts with very many copies
     )
     rows = docs.select(
         "doc_id",

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from commentflow.llm.columns import SPACES, shingle_hashes, space_words
 from commentflow.sources.tables import read_table
 
-SYMBOLS = "#*$%&|<>"
+SYMBOLS = "[#*$%&|<>]"
 REPEAT_WINDOW = 5  # words in a window that counts as repeated when found again
 
 
@@ -36,32 +36,36 @@ RULES = (
     Rule("symbols", "n_symbols > 0.3 * n_words"),
     Rule("duplicate_lines", "n_dup_lines >= 3 AND n_dup_lines > 0.3 * regexp_count(text, '[^\\\\n]+')"),
     Rule("word_length", "word_chars < 2 * n_words OR word_chars > 20 * n_words"),
-    Rule("shouting", "regexp_count(text, '\\\\p{Lu}') > 0.5 * regexp_count(text, '\\\\p{L}')"),
-    Rule("few_letters", "regexp_count(text, '\\\\p{L}') < 0.4 * word_chars"),
+    Rule("shouting", "regexp_count(text, '\\\\p{Lu}') > 0.5 * word_chars"),
+    Rule("few_letters", "length(regexp_replace(text, '[\\\\p{L}\\\\s]+', '')) > 0.6 * word_chars"),
     Rule("exclamations", "regexp_count(text, '!') > 0.5 * n_words"),
 )
 BASE_RULES = ("too_few_words", "repeated_passages")
 
 
-def _n_repeat_words(windows: Column) -> Column:
-    """Words covered by windows whose hash occurs twice or more.
+def _places(windows: Column) -> Column:
+    """Window hashes with their positions, sorted by hash; null where no hash occurs twice."""
+    n = F.size(windows)
+    placed = F.arrays_zip(windows.alias("h"), F.sequence(F.lit(0), n - 1).alias("i"))
+    return F.when(F.size(F.array_distinct(windows)) < n, F.sort_array(placed))
+
 
-    Windows are sorted with their positions, so equal ones become neighbours;
-    the kept positions, in order, each add what they cover up to the next one.
+def _n_repeat_words(placed: Column) -> Column:
+    """Words covered by windows that occur twice or more.
+
+    Equal windows are neighbours in ``placed``; the positions that have an
+    equal neighbour, in order, each add what they cover up to the next one.
     """
-    n = F.size(windows)
-    placed = F.sort_array(F.arrays_zip(windows.alias("h"), F.sequence(F.lit(0), n - 1).alias("i")))
     none = F.array(F.struct(F.lit(None).cast("bigint").alias("h"), F.lit(None).cast("int").alias("i")))
-    near = F.arrays_zip(placed.alias("a"), F.concat(none, placed).alias("b"), F.slice(placed, F.lit(2), n).alias("c"))
+    near = F.arrays_zip(placed.alias("a"), F.concat(none, placed).alias("b"), F.slice(placed, F.lit(2), F.size(placed)).alias("c"))
     again = F.filter(near, lambda z: (z["a"]["h"] == z["b"]["h"]) | (z["a"]["h"] == z["c"]["h"]))
-    at = F.sort_array(F.transform(again, lambda z: z["a"]["i"]))
     covered = F.aggregate(
-        at,
+        F.sort_array(F.transform(again, lambda z: z["a"]["i"])),
         F.struct(F.lit(0).cast("bigint").alias("n"), F.lit(-REPEAT_WINDOW).alias("last")),
         lambda s, i: F.struct((s["n"] + F.least(i - s["last"], F.lit(REPEAT_WINDOW))).alias("n"), i.alias("last")),
         lambda s: s["n"],
     )
-    return F.when(F.size(F.array_distinct(windows)) == n, F.lit(0).cast("bigint")).otherwise(covered)
+    return F.coalesce(covered, F.lit(0).cast("bigint"))
 
 
 def measure_text(docs: DataFrame) -> DataFrame:
@@ -75,30 +79,32 @@ def measure_text(docs: DataFrame) -> DataFrame:
     return (
         docs.select("doc_id", text.alias("text"))
         .withColumn("_lines", lines)
-        .withColumn("_h", F.transform(space_words(F.col("text")), lambda w: F.xxhash64(w)))
+        .withColumn("_w", space_words(F.col("text")))
+        .withColumn("_h", F.transform("_w", lambda w: F.xxhash64(w)))
         .withColumn("_win", shingle_hashes(F.col("_h"), REPEAT_WINDOW))
+        .withColumn("_placed", _places(F.col("_win")))
         .select(
             "doc_id",
             "text",
             F.size("_h").cast("bigint").alias("n_words"),
-            F.length(F.translate("text", SPACES, "")).cast("bigint").alias("word_chars"),
-            (F.length("text") - F.length(F.translate("text", SYMBOLS, ""))).cast("bigint").alias("n_symbols"),
+            F.length(F.concat_ws("", "_w")).cast("bigint").alias("word_chars"),
+            F.regexp_count("text", F.lit(SYMBOLS)).cast("bigint").alias("n_symbols"),
             (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("bigint").alias("n_dup_lines"),
-            _n_repeat_words(F.col("_win")).alias("n_repeat_words"),
+            _n_repeat_words(F.col("_placed")).alias("n_repeat_words"),
         )
     )
 
 
-def order_rules(measured: DataFrame, rules: tuple[Rule, ...] = RULES, sample_rows: int = 2000) -> list[Rule]:
+def order_rules(docs: DataFrame, rules: tuple[Rule, ...] = RULES, sample_rows: int = 2000) -> list[Rule]:
     """Rules by rejections per second on a sample of about ``sample_rows`` documents, best first.
 
     A rule's cost is the time of one pass over the sample less that of an
     empty pass. Ties and an empty sample keep the given order.
     """
-    total = measured.count()
+    total = docs.count()
     if not total:
         return list(rules)
-    sample = measured.sample(fraction=min(1.0, sample_rows / total), seed=7).persist()
+    sample = measure_text(docs.sample(fraction=min(1.0, sample_rows / total), seed=7)).persist()
     sample.count()
 
     def run(condition: str) -> tuple[int, float]:
@@ -127,7 +133,7 @@ def quality_cascade(docs: DataFrame, rules: tuple[Rule, ...] = RULES, sample_row
     """
     measured = measure_text(docs)
     chain = None
-    for rule in order_rules(measured, rules, sample_rows):
+    for rule in order_rules(docs, rules, sample_rows):
         reject = F.expr(rule.condition)
         chain = F.when(reject, F.lit(rule.name)) if chain is None else chain.when(reject, F.lit(rule.name))
     failed = F.lit(None).cast("string") if chain is None else chain.otherwise(F.lit(None).cast("string"))

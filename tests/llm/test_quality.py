@@ -43,4 +43,4 @@ def test_order_changes_no_verdict(make_docs):
 def test_no_rows(make_docs):
     docs = make_docs(["x"]).where("false")
     assert quality_cascade(docs).count() == 0
-    assert order_rules(measure_text(docs)) == list(RULES)
+    assert order_rules(docs) == list(RULES)
