@@ -1,0 +1,36 @@
+"""Connected components of a graph of links, by joins alone."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def connected_components(links: DataFrame) -> DataFrame:
+    """``node, root`` for every node of the undirected links ``a, b``; ``root`` is the smallest node it reaches.
+
+    Large-star and small-star steps alternate: each hangs neighbours under the
+    smallest node in sight, until nothing moves. The steps needed grow with the
+    logarithm of the longest path. No node's neighbours are gathered in one place.
+    """
+    edges = links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a > b").distinct().checkpoint()
+    seen = None
+    while True:
+        both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        least = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("m"))
+        large = both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
+        least = large.groupBy("a").agg(F.min("b").alias("m"))
+        small = large.join(least, "a")
+        edges = (
+            small.select("a", F.col("m").alias("b"))
+            .unionByName(small.select(F.col("b").alias("a"), F.col("m").alias("b")))
+            .where("a > b")
+            .distinct()
+            .checkpoint()
+        )
+        state = edges.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("a", "b"))).first()
+        if state == seen:
+            break
+        seen = state
+    roots = edges.select(F.col("a").alias("node"), F.col("b").alias("root"))
+    return roots.unionByName(edges.select(F.col("b").alias("node"), F.col("b").alias("root")).distinct())

@@ -17,12 +17,14 @@ import math
 import os
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from commentflow.llm.hashing import GOLDEN, mix
 from commentflow.session import ship_package
 from commentflow.sources.tables import read_table
 
@@ -32,20 +34,12 @@ BYTE_MARK = 0x10FF00  # characters from here stand for single bytes inside a lat
 BREAK = chr(BYTE_MARK + ord("\n"))
 WORDS = re.compile(f"{BREAK}| *[^ {BREAK}]+| +")
 STEP = 0x100000001B3
-GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 
 
 def _as_bytes(found: re.Match) -> str:
     return "".join(chr(BYTE_MARK + b) for b in found[0].encode())
 
 
-def mix(x: np.ndarray) -> np.ndarray:
-    """Scatter 64-bit unsigned integers (the finaliser of SplitMix64)."""
-    x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
-    x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
-    return x ^ (x >> np.uint64(31))
-
-
 class PieceSampler:
     """Samples and decodes segmentations with the vocabulary of a SentencePiece model.
 
@@ -181,6 +175,12 @@ class PieceSampler:
         return b"".join(map(self.content.__getitem__, ids)).decode()
 
 
+@lru_cache(2)
+def piece_sampler(model_file: str, alpha: float = 1.0, seed: int = 0) -> PieceSampler:
+    """The sampler of this process, built once for all tasks that the process runs."""
+    return PieceSampler(model_file, alpha, seed)
+
+
 def sample_pieces(docs: DataFrame, model_file: str, alpha: float = 1.0, seed: int = 0) -> DataFrame:
     """``docs`` with a column ``pieces`` (replaced if there is one): a sampled segmentation of ``text``.
 
@@ -192,7 +192,7 @@ def sample_pieces(docs: DataFrame, model_file: str, alpha: float = 1.0, seed: in
     text_at, key_at = docs.columns.index("text"), docs.columns.index("doc_id")
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sampler = PieceSampler(model_file, alpha, seed)
+        sampler = piece_sampler(model_file, alpha, seed)
         for batch in batches:
             texts = batch.column(text_at)
             sizes = np.cumsum([len(t) if t else 0 for t in texts.to_pylist()])
@@ -218,7 +218,7 @@ def join_pieces(encoded: DataFrame, model_file: str) -> DataFrame:
     at = encoded.columns.index("pieces")
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sampler = PieceSampler(model_file, 1.0, 0)
+        sampler = piece_sampler(model_file)
         for batch in batches:
             lists = batch.column(at)
             for i in range(0, len(batch), 200):

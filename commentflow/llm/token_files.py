@@ -19,6 +19,7 @@ import re
 import uuid
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -32,6 +33,8 @@ from commentflow.sources.tables import read_table
 END_ID = 1
 NULL_ID = np.iinfo(np.int64).min  # stands for a null doc_id in the .doc files
 CACHED_WORDS = 400_000
+GROUP = 256  # texts encoded together
+CONTROLS = re.compile("[\x1c-\x1f]")
 
 PART = "part string, first_doc bigint, n_docs bigint, n_ids bigint"
 INDEX = "doc_id bigint, start bigint, n_tokens bigint, ids_crc32 bigint"
@@ -41,14 +44,16 @@ class WordEncoder:
     """Encodes texts word by word with a tokenizer that drops white space.
 
     White space separates whatever such a tokenizer joins, so a text's ids are
-    those of its words on end. Each distinct word is encoded once and kept.
+    those of its words on end. Each distinct word is encoded once and kept. To
+    have fewer of them, a comma or full stop after a word counts as a word, and
+    ASCII texts are lower-cased first, as the tokenizer does.
     """
 
     def __init__(self, tokenizer_file: str) -> None:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
-        self.split = re.compile("[ \t\r\n]+").split
+        self.stops = re.compile(r"(?<=[A-Za-z])(?=[.,][ \n])").sub
         self.clear()
 
     def clear(self) -> None:
@@ -56,15 +61,24 @@ class WordEncoder:
         self.ids = np.zeros(0, np.uint32)
         self.starts = np.zeros(1, np.int64)
 
+    def words(self, text: str) -> list[str]:
+        if text.isascii() and "<|" not in text:  # that may begin a special token, which is never lower-cased
+            text = text.lower()
+        text = self.stops(" ", text)
+        if CONTROLS.search(text):  # white space to str.split, but not to tokenizers
+            return re.split(r"[ \t\r\n]+", text)
+        return text.split()
+
     def encode(self, texts: list[str]) -> list[np.ndarray]:
-        words = [self.split(t) for t in texts]
+        words = [self.words(t) for t in texts]
         places = self.places
         new = [w for w in dict.fromkeys(w for ws in words for w in ws) if w not in places]
         if len(places) + len(new) > CACHED_WORDS and places:
             self.clear()
             return self.encode(texts)
         if new:
-            found = [e.ids for e in self.tokenizer.encode_batch_fast(new, add_special_tokens=False)]
+            some = (new[i : i + 10_000] for i in range(0, len(new), 10_000))
+            found = [e.ids for x in some for e in self.tokenizer.encode_batch_fast(x, add_special_tokens=False)]
             places.update(zip(new, range(len(places), len(places) + len(new))))
             self.starts = np.concatenate([self.starts, self.starts[-1] + np.cumsum([len(x) for x in found], dtype=np.int64)])
             self.ids = np.concatenate([self.ids, np.fromiter((i for x in found for i in x), np.uint32)])
@@ -74,10 +88,16 @@ class WordEncoder:
             starts = self.starts[at]
             sizes = self.starts[at + 1] - starts
             ends = np.cumsum(sizes)
-            out.append(self.ids[np.arange(ends[-1]) + np.repeat(starts - ends + sizes, sizes)])
+            out.append(self.ids[np.arange(sizes.sum()) + np.repeat(starts - ends + sizes, sizes)])
         return out
 
 
+@lru_cache(1)
+def word_encoder(tokenizer_file: str) -> WordEncoder:
+    """The encoder of this process: its words serve all tasks that the process runs."""
+    return WordEncoder(tokenizer_file)
+
+
 def write_token_files(docs: DataFrame, tokenizer_file: str, folder: str, end_id: int = END_ID) -> None:
     """Encode every ``text`` and write the corpus to ``folder``, which must be shared by all executors.
 
@@ -91,7 +111,7 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, folder: str, end_id:
     kind = "<u2" if Tokenizer.from_file(tokenizer_file).get_vocab_size() <= 1 << 16 else "<u4"
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordEncoder(tokenizer_file)
+        encoder = word_encoder(tokenizer_file)
         name = uuid.uuid4().hex
         doc_ids, sizes, first = [], [], None
         with write_file(f"{folder}/part-{name}.ids") as out:
@@ -100,8 +120,8 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, folder: str, end_id:
                 doc_ids.append(ids)
                 first = ids[0] if first is None and len(ids) else first
                 texts = batch.column(1).to_pylist()
-                for i in range(0, len(texts), 256):
-                    for x in encoder.encode([t or "" for t in texts[i : i + 256]]):
+                for i in range(0, len(texts), GROUP):
+                    for x in encoder.encode([t or "" for t in texts[i : i + GROUP]]):
                         sizes.append(len(x) + 1)
                         out.write(np.append(x, np.uint32(end_id)).astype(kind).tobytes())
         if not sizes:
