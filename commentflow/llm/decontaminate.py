@@ -162,3 +162,10 @@ def contamination_report(spark: SparkSession, tables_dir: str) -> DataFrame:
         "doc_id", "n_words", "n_hit", "n_items",
         F.sha2(F.concat_ws(",", "item_ids"), 256).alias("items_sha256"), "contaminated",
     )
+
+
+def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
+    """``docs`` without the rows whose text holds a window of some benchmark item; null texts stay."""
+    found = find_overlaps(docs, benchmark, **options).select(F.col("key").alias("_key")).distinct().checkpoint()
+    rows = docs.withColumn("_text_key", text_key(F.coalesce("text", F.lit(""))))
+    return rows.join(broadcast_if_small(found, BROADCAST_ROWS), F.col("_text_key") == F.col("_key"), "left_anti").select(docs.columns)

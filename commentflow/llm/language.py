@@ -120,3 +120,14 @@ def language_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     dictionaries = train_dictionaries(docs.where(~is_held_out(F.col("doc_id"))))
     found = predict_languages(docs.select("doc_id", "text"), dictionaries)
     return found.select("doc_id", is_held_out(F.col("doc_id")).alias("held_out"), "lang_pred", "score", "accepted")
+
+
+def drop_unclear_language(docs: DataFrame, labelled: DataFrame | None = None) -> DataFrame:
+    """``docs`` without the rows whose language can't be told.
+
+    Languages are learned from ``labelled``, or from the rows themselves. Rows
+    pass through whole, so columns of any name stay as they are.
+    """
+    dictionaries = train_dictionaries(docs if labelled is None else labelled)
+    whole = docs.select("text", F.struct(*docs.columns).alias("row"))
+    return predict_languages(whole, dictionaries).where("accepted").select("row.*")
