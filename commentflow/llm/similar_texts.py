@@ -6,8 +6,8 @@ sets would have too many; their shingles go into inverted lists instead, rarest
 first and only as many as a similar set can't miss. The boundary is where the
 two cost least in total.
 
-Lists are not turned into all their pairs. Each list's members are first
-compared with one of them; whatever is linked by then counts as one group, and
+Lists are not turned into all their pairs. Members are first compared with a
+few pivots of their lists; whatever is linked by then counts as one group, and
 only members of different groups are still compared with each other. Every pair
 is decided on the whole sets. So no link between groups is missed, while a
 thousand edited copies of a text need some thousand comparisons, not a million.
@@ -38,6 +38,7 @@ SKETCH_BITS = 20  # counters by which shingles are ordered from rare to frequent
 SCAN_COST = 3.0  # of one entry of an inverted list, against one enumerated subset
 LARGEST_LIGHT = 16
 BROADCAST_ROWS = 1_000_000
+PIVOT_ROUNDS = 2
 
 
 def overlap(n: int, m: int, percent: int = PERCENT) -> int:
@@ -209,18 +210,35 @@ def group_similar(docs: DataFrame, percent: int = PERCENT, shingle_words: int =
         alike = F.least("na", "nb") * 100 >= F.greatest("na", "nb") * percent
         return frame.where((F.col("a") != F.col("b")) & alike).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
-    # Each member against the first and the last one of its list, then all members of groups still apart.
-    sized = full.select("set_id", "n").distinct()
-    ends = lists.select(F.col("set_id").alias("a"), F.col("n").alias("na"), F.explode(F.array("first", "last")).alias("b")).distinct()
-    near = pairs(ends.join(sized.select(F.col("set_id").alias("b"), F.col("n").alias("nb")), "b")).checkpoint()
-    links = _linked(near, sets, percent).checkpoint()
-    groups = connected_components(links).select(F.col("node").alias("set_id"), "root")
-    labelled = lists.select("token", "set_id", "n").join(groups, "set_id", "left").withColumn("root", F.coalesce("root", "set_id")).checkpoint()
-    apart = labelled.groupBy("token").agg(F.min("root").alias("x"), F.max("root").alias("y")).where("x < y").select("token")
-    left = labelled.join(apart, "token", "left_semi")
+    def labelled(links: DataFrame | None) -> DataFrame:
+        """The lists with each member's group so far, without lists that lie in one group."""
+        rows = lists.select("token", "set_id", "n")
+        if links is None:
+            return rows.withColumn("root", F.col("set_id"))
+        groups = connected_components(links).select(F.col("node").alias("set_id"), "root")
+        rows = rows.join(groups, "set_id", "left").withColumn("root", F.coalesce("root", "set_id")).checkpoint()
+        apart = rows.groupBy("token").agg(F.min("root").alias("x"), F.max("root").alias("y")).where("x < y").select("token")
+        return rows.join(apart, "token", "left_semi")
+
+    # In each round a list has one pivot, and a member is compared with the first pivot of all its lists.
+    links = done = None
+    for turn in range(PIVOT_ROUNDS):
+        rows = labelled(links)
+        order = F.xxhash64("set_id", F.lit(turn))
+        pivots = rows.groupBy("token").agg(F.min(F.struct(order.alias("o"), F.col("set_id").alias("b"), F.col("n").alias("nb"), F.col("root").alias("rb"))).alias("p"))
+        met = rows.select("token", F.col("set_id").alias("a"), F.col("n").alias("na"), "root").join(pivots, "token").where("root != p.rb")
+        alike = F.least("na", "p.nb") * 100 >= F.greatest("na", "p.nb") * percent
+        met = met.where(alike).groupBy("a", "na").agg(F.min("p").alias("p")).select("a", "na", "p.b", "p.nb")
+        near = pairs(met).checkpoint()
+        found = _linked(near, sets, percent)
+        links = (found if links is None else links.unionByName(found)).checkpoint()
+        done = near if done is None else done.unionByName(near)
+
+    # Then all members of groups that are still apart.
+    left = labelled(links)
     right = left.select("token", F.col("set_id").alias("b"), F.col("n").alias("nb"), F.col("root").alias("rb"))
     across = left.select("token", F.col("set_id").alias("a"), F.col("n").alias("na"), "root").join(right, "token").where("root < rb")
-    links = links.unionByName(_linked(pairs(across).join(near, ["a", "b"], "left_anti"), sets, percent)).checkpoint()
+    links = links.unionByName(_linked(pairs(across).join(done, ["a", "b"], "left_anti"), sets, percent)).checkpoint()
 
     groups = connected_components(links).select(F.col("node").alias("set_id"), "root")
     degree = links.select(F.explode(F.array("a", "b")).alias("set_id")).groupBy("set_id").agg(F.count(F.lit(1)).alias("n_links"))
