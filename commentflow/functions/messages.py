@@ -31,7 +31,12 @@ def payload_is_valid_utf8(value: Column | str) -> Column:
     return F.is_valid_utf8(_col(value).cast("string"))
 
 
-def envelope_extract(payload: Column | str) -> Column:
+def envelope_parse(payload: Column | str) -> Column:
+    """A decoded payload parsed as the first of two elements of a JSON array; null when it is no JSON."""
+    return F.try_parse_json(F.concat(F.lit("["), _col(payload), F.lit(",0]")))
+
+
+def envelope_extract(payload: Column | str, parsed: Column | None = None) -> Column:
     """Take the comment from a decoded payload.
 
     Returns ``struct<text string, error string, is_json boolean>``:
@@ -49,9 +54,12 @@ def envelope_extract(payload: Column | str) -> Column:
     ignores text after a complete value; requiring two elements in the first
     parse and one in the second rules out a payload that closes the array early
     and hides trailing text. The second parse only runs for payloads holding ']'.
+
+    ``parsed`` is a column that already holds ``envelope_parse(payload)``. With
+    it each payload is parsed once, however often the result is referred to.
     """
     p = _col(payload)
-    two = F.try_parse_json(F.concat(F.lit("["), p, F.lit(",0]")))
+    two = envelope_parse(p) if parsed is None else parsed
     n_two = F.size(F.try_variant_get(two, "$", "array<variant>"))
     # Only a payload containing ']' can close the array early, so only those need the second parse.
     one = F.try_parse_json(F.concat(F.lit("["), p, F.lit("]")))

@@ -9,7 +9,6 @@ its folder is its label.
 from __future__ import annotations
 
 import logging
-import os
 
 import numpy as np
 from pyspark.sql import DataFrame, Window
@@ -34,15 +33,6 @@ SUFFIX = ".txt"
 NOT_UTF8 = "not_utf8"
 
 
-def listing_root(files: DataFrame) -> str | None:
-    """The deepest folder holding every listed path (one small aggregate row)."""
-    row = files.agg(F.min("path").alias("lo"), F.max("path").alias("hi")).first()
-    if row is None or row["lo"] is None:
-        return None
-    common = os.path.commonprefix([row["lo"], row["hi"]])
-    return common[: common.rfind("/")]
-
-
 def _chosen(files: DataFrame, root: str, classes=CLASSES, suffix: str = SUFFIX) -> DataFrame:
     alts = "|".join(classes)
     pattern = r"\A\Q" + root.rstrip("/") + r"\E/(" + alts + r")/([^/]*\Q" + suffix + r"\E)\z"
@@ -55,28 +45,19 @@ def _chosen(files: DataFrame, root: str, classes=CLASSES, suffix: str = SUFFIX)
     )
 
 
-def scan_corpus(files: DataFrame, root: str | None = None, classes=CLASSES, suffix: str = SUFFIX) -> DataFrame:
+def scan_corpus(files: DataFrame, root: str, classes=CLASSES, suffix: str = SUFFIX) -> DataFrame:
     """One row per corpus file that is valid UTF-8: ``path, label, file_name, raw, text``.
 
     ``raw`` is the decoded content with CRLF and lone CR turned into LF (a
     byte-order mark stays a character); ``text`` is ``raw`` stripped.
     """
-    root = root if root is not None else listing_root(files)
-    if root is None:
-        return files.select(
-            "path", F.lit("").alias("label"), F.lit("").alias("file_name"),
-            F.lit("").alias("raw"), F.lit("").alias("text"),
-        ).where(F.lit(False))
     chosen = _chosen(files, root, classes, suffix).where(F.col("_valid"))
     raw = normalize_newlines(F.col("_text"))
     return chosen.select("path", "label", "file_name", raw.alias("raw")).withColumn("text", strip_text("raw"))
 
 
-def corpus_quarantine(files: DataFrame, root: str | None = None, classes=CLASSES, suffix: str = SUFFIX) -> DataFrame:
+def corpus_quarantine(files: DataFrame, root: str, classes=CLASSES, suffix: str = SUFFIX) -> DataFrame:
     """Corpus files set aside because their bytes are not valid UTF-8."""
-    root = root if root is not None else listing_root(files)
-    if root is None:
-        return files.select("path", F.lit("").alias("label"), F.lit(NOT_UTF8).alias("reason")).where(F.lit(False))
     return (
         _chosen(files, root, classes, suffix)
         .where(~F.col("_valid"))
@@ -84,13 +65,8 @@ def corpus_quarantine(files: DataFrame, root: str | None = None, classes=CLASSES
     )
 
 
-def corpus_count(files: DataFrame, root: str | None = None, classes=CLASSES, suffix: str = SUFFIX) -> DataFrame:
+def corpus_count(files: DataFrame, root: str, classes=CLASSES, suffix: str = SUFFIX) -> DataFrame:
     """One row: files loaded in total and per class, and files quarantined."""
-    root = root if root is not None else listing_root(files)
-    if root is None:
-        return files.sparkSession.createDataFrame(
-            [(0, 0, 0, 0)], "n_files bigint, n_neg bigint, n_pos bigint, n_quarantined bigint"
-        )
     chosen = _chosen(files, root, classes, suffix)
     valid = F.col("_valid")
     return chosen.agg(

@@ -14,7 +14,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from commentflow.functions.text import WHITESPACE_CLASS
+from commentflow.functions.text import WHITESPACE_CLASS, clean_text
 
 THRESHOLDS = [round(0.05 * i, 2) for i in range(1, 20)]
 
@@ -173,6 +173,11 @@ def train_classifier(published: DataFrame, test_fold: int = 0, n_folds: int = 5)
     return model, test
 
 
+def fit_classifier(published: DataFrame, model_path: str) -> None:
+    """Fit on the whole corpus and save the classifier to ``model_path``."""
+    classifier_pipeline().fit(labelled_comments(published)).write().overwrite().save(model_path)
+
+
 def held_out_predictions(published: DataFrame, model_path: str | None = None) -> DataFrame:
     """Predictions on the held-out files (number mod 5 = 0); the fitted model is saved to ``model_path``."""
     model, test = train_classifier(published, 0)
@@ -212,8 +217,8 @@ def label_noise_candidates(published: DataFrame, margin: float = 0.9, n_folds: i
 
 
 def score_texts_trained(model: PipelineModel, extracted: DataFrame) -> DataFrame:
-    """Score envelope texts with a fitted classifier; rows with an error keep it and get nulls."""
-    ok = extracted.where(F.col("text").isNotNull()).withColumn("comment", F.col("text"))
+    """Score envelope texts, cleaned as the corpus is, with a fitted classifier; rows with an error keep it and get nulls."""
+    ok = extracted.where(F.col("text").isNotNull()).withColumn("comment", clean_text(F.col("text")))
     scored = predict_with(model, ok).select(*[c for c in extracted.columns], "p_pos", "prediction")
     bad = extracted.where(F.col("text").isNull()).select(
         *extracted.columns, F.lit(None).cast("double").alias("p_pos"), F.lit(None).cast("int").alias("prediction")

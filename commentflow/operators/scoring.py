@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from commentflow.functions.messages import envelope_extract, payload_decode
+from commentflow.functions.messages import envelope_extract, envelope_parse, payload_decode
 from commentflow.functions.scoring import DEFAULT_THRESHOLD, softmax2, threshold_label
 from commentflow.operators.backends import StandInModel
 from commentflow.sources.tables import RECORD_KEY
@@ -20,14 +20,14 @@ SCORE_COLUMNS = RECORD_KEY + ["value", "prediction", "p1", "error"]
 
 def with_envelope(df: DataFrame, value_col: str = "msg_value") -> DataFrame:
     """Add ``value`` (decoded payload) and the envelope columns ``text``, ``error``, ``is_json``."""
-    env = envelope_extract(F.col("value"))
     return (
         df.withColumn("value", payload_decode(value_col))
-        .withColumn("_env", env)
+        .withColumn("_json", envelope_parse("value"))
+        .withColumn("_env", envelope_extract(F.col("value"), F.col("_json")))
         .withColumn("text", F.col("_env.text"))
         .withColumn("error", F.col("_env.error"))
         .withColumn("is_json", F.col("_env.is_json"))
-        .drop("_env")
+        .drop("_env", "_json")
     )
 
 

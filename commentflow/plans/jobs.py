@@ -270,10 +270,10 @@ def quarantine_bad_payloads(messages: DataFrame, path: str) -> DataFrame:
 
 def publish_corpus(
     files: DataFrame,
+    root: str,
     csv_path: str,
     topic,
     quarantine_path: str | None = None,
-    root: str | None = None,
     keep_extra: str = "",
 ) -> DataFrame:
     """Load, count, clean, snapshot and publish the corpus; return the published rows.
@@ -282,17 +282,16 @@ def publish_corpus(
     file, nothing is written or sent. Files that are not valid UTF-8 go to the
     quarantine instead of the topic.
     """
-    root = root if root is not None else corpus.listing_root(files)
     counts = corpus.corpus_count(files, root).first()
     log.info("loaded %d corpus files (%d neg, %d pos), %d quarantined",
              counts["n_files"], counts["n_neg"], counts["n_pos"], counts["n_quarantined"])
     corpus.report_missing_classes(counts)
     rows = corpus.publish_rows(corpus.scan_corpus(files, root), keep_extra)
-    if quarantine_path and counts["n_quarantined"]:
-        corpus.corpus_quarantine(files, root).write.mode("overwrite").parquet(quarantine_path)
     if not counts["n_files"]:
         log.warning("no corpus files found; nothing written or sent")
         return rows
+    if quarantine_path:
+        corpus.corpus_quarantine(files, root).write.mode("overwrite").parquet(quarantine_path)
     staged = f"{csv_path.rstrip('/')}-rows-{uuid.uuid4().hex[:8]}"
     rows.write.mode("overwrite").parquet(staged)
     kept = files.sparkSession.read.parquet(staged)

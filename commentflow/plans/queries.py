@@ -192,13 +192,17 @@ def borderline_comments(spark: SparkSession, tables_dir: str) -> DataFrame:
 # -- corpus ---------------------------------------------------------------------
 
 
+# Where the listed review files lie; their class folders are directly inside.
+REVIEWS_ROOT = "file:/data/reviews"
+
+
 def _files(spark, tables_dir):
     return tables.review_files(spark, tables_dir)
 
 
 def _corpus(spark, tables_dir) -> DataFrame:
     files = _files(spark, tables_dir)
-    return corpus.scan_corpus(files, corpus.listing_root(files))
+    return corpus.scan_corpus(files, REVIEWS_ROOT)
 
 
 def _published(spark, tables_dir) -> DataFrame:
@@ -206,12 +210,16 @@ def _published(spark, tables_dir) -> DataFrame:
 
 
 def corpus_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The labelled corpus; files that are not valid UTF-8 go to a quarantine table instead."""
+    files = _files(spark, tables_dir)
+    corpus.report_missing_classes(corpus.corpus_count(files, REVIEWS_ROOT).first())
+    corpus.corpus_quarantine(files, REVIEWS_ROOT).write.parquet(f"{work_dir(spark, 'scan')}/quarantine")
     return _corpus(spark, tables_dir).select("path", "label", "file_name", "text")
 
 
 def corpus_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     files = _files(spark, tables_dir)
-    return corpus.corpus_count(files, corpus.listing_root(files))
+    return corpus.corpus_count(files, REVIEWS_ROOT)
 
 
 def strip_text_query(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -231,6 +239,7 @@ def publish_corpus(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = work_dir(spark, "publish")
     return jobs.publish_corpus(
         _files(spark, tables_dir),
+        root=REVIEWS_ROOT,
         csv_path=f"{out}/snapshot",
         topic=jobs.FileTopic(f"{out}/topic"),
         quarantine_path=f"{out}/quarantine",
@@ -321,11 +330,11 @@ def label_noise_candidates(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def score_messages_trained(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Score intake records with the classifier trained on the corpus (saved, then loaded)."""
+    """Score intake records with the classifier trained on the whole corpus (saved, then loaded)."""
     from pyspark.ml import PipelineModel
 
     model_path = f"{work_dir(spark, 'model')}/classifier"
-    learning.held_out_predictions(_published(spark, tables_dir), model_path).count()
+    learning.fit_classifier(_published(spark, tables_dir), model_path)
     model = PipelineModel.load(model_path)
     e = _extracted(spark, tables_dir, extra=())
     return learning.score_texts_trained(model, e).select(*RECORD_KEY, "text", "error", "p_pos", "prediction")

@@ -6,7 +6,7 @@ and returns the started ``StreamingQuery``. Sinks are exactly-once: file sinks
 commit through their metadata log, and ``foreachBatch`` sinks overwrite a
 folder or table version named by the batch id, so a retried batch rewrites the
 same output. Replays are removed with ``dropDuplicatesWithinWatermark`` on the
-record key, whose state is bounded by the event-time watermark.
+record key, whose state is bounded by the time since a record was first read.
 """
 
 from __future__ import annotations
@@ -22,9 +22,9 @@ from commentflow.operators.scoring import SCORE_COLUMNS, with_envelope, with_sco
 from commentflow.plans.jobs import VersionedTable
 from commentflow.sources.tables import RECORD_KEY
 
-# Event-time slack for replays and late records: a record may arrive this much
-# later (in msg_time) than the latest record already seen and still count.
-DEFAULT_LATENESS = "8 hours"
+# How long a record's key is remembered after the record was first read. A replay
+# that arrives later than this is taken for a new record; nothing else depends on it.
+DEFAULT_RETENTION = "8 hours"
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
@@ -40,9 +40,14 @@ def _trigger(writer, trigger: dict | None):
     return writer.trigger(**(trigger or {"availableNow": True}))
 
 
-def drop_replays(stream: DataFrame, lateness: str = DEFAULT_LATENESS) -> DataFrame:
-    """One row per record key; dedup state expires ``lateness`` behind the latest msg_time."""
-    return stream.withWatermark("msg_time", lateness).dropDuplicatesWithinWatermark(RECORD_KEY)
+def drop_replays(stream: DataFrame, retention: str = DEFAULT_RETENTION) -> DataFrame:
+    """One row per record key, however late the record is.
+
+    Keys expire by the time they were first read, not by ``msg_time``, so a
+    partition that lags hours behind the others loses no record.
+    """
+    seen = stream.withColumn("_read_at", F.current_timestamp()).withWatermark("_read_at", retention)
+    return seen.dropDuplicatesWithinWatermark(RECORD_KEY).drop("_read_at")
 
 
 def score_records(stream: DataFrame, backend=None, threshold: float = DEFAULT_THRESHOLD,
@@ -63,37 +68,37 @@ def write_files(df: DataFrame, path: str, checkpoint: str, fmt: str = "json",
 
 
 def score_stream(stream: DataFrame, path: str, checkpoint: str, backend=None,
-                 threshold: float = DEFAULT_THRESHOLD, lateness: str = DEFAULT_LATENESS,
+                 threshold: float = DEFAULT_THRESHOLD, retention: str = DEFAULT_RETENTION,
                  trigger: dict | None = None) -> StreamingQuery:
     """Score every record of the topic once and append results to a JSON folder."""
     use_rocksdb_state(stream.sparkSession)
-    scored = score_records(drop_replays(stream, lateness), backend, threshold)
+    scored = score_records(drop_replays(stream, retention), backend, threshold)
     return write_files(scored.select(*SCORE_COLUMNS), path, checkpoint, "json", trigger)
 
 
-def extract_stream(stream: DataFrame, path: str, checkpoint: str, lateness: str = DEFAULT_LATENESS,
+def extract_stream(stream: DataFrame, path: str, checkpoint: str, retention: str = DEFAULT_RETENTION,
                    trigger: dict | None = None) -> StreamingQuery:
     """Append each record's envelope (``text``, ``error``) to a JSON folder, once per record."""
     use_rocksdb_state(stream.sparkSession)
-    env = with_envelope(drop_replays(stream, lateness).select(*RECORD_KEY, "msg_value"))
+    env = with_envelope(drop_replays(stream, retention).select(*RECORD_KEY, "msg_value"))
     return write_files(env.select(*RECORD_KEY, "text", "error"), path, checkpoint, "json", trigger)
 
 
-def topic_mirror(stream: DataFrame, path: str, checkpoint: str, lateness: str = DEFAULT_LATENESS,
+def topic_mirror(stream: DataFrame, path: str, checkpoint: str, retention: str = DEFAULT_RETENTION,
                  trigger: dict | None = None) -> StreamingQuery:
     """Copy each record once, with its columns unchanged, to a Parquet folder."""
     use_rocksdb_state(stream.sparkSession)
-    return write_files(drop_replays(stream, lateness), path, checkpoint, "parquet", trigger)
+    return write_files(drop_replays(stream, retention), path, checkpoint, "parquet", trigger)
 
 
-def console_scores(stream: DataFrame, checkpoint: str, backend=None, lateness: str = DEFAULT_LATENESS,
-                   trigger: dict | None = None, rows: int = 20) -> StreamingQuery:
-    """Print each micro-batch of scored results to standard output."""
+def console_scores(stream: DataFrame, checkpoint: str, backend=None, retention: str = DEFAULT_RETENTION,
+                   trigger: dict | None = None, rows: int = 2**31 - 1) -> StreamingQuery:
+    """Print every row of each micro-batch of scored results to standard output, values uncut."""
     use_rocksdb_state(stream.sparkSession)
-    scored = score_records(drop_replays(stream, lateness), backend).select(*SCORE_COLUMNS)
+    scored = score_records(drop_replays(stream, retention), backend).select(*SCORE_COLUMNS)
     w = (
         scored.writeStream.format("console").outputMode("append")
-        .option("checkpointLocation", checkpoint).option("truncate", "true").option("numRows", str(rows))
+        .option("checkpointLocation", checkpoint).option("truncate", "false").option("numRows", str(rows))
     )
     return _trigger(w, trigger).start()
 
@@ -140,15 +145,15 @@ def score_upsert(stream: DataFrame, table_path: str, checkpoint: str, backend=No
 
 
 def window_counts(stream: DataFrame, table_path: str, checkpoint: str, window: str = "10 minutes",
-                  lateness: str = DEFAULT_LATENESS, backend=None, trigger: dict | None = None) -> StreamingQuery:
+                  retention: str = DEFAULT_RETENTION, backend=None, trigger: dict | None = None) -> StreamingQuery:
     """Ten-minute counts of records, errors and positives per topic by ``msg_time``.
 
-    Windows stay open for ``lateness`` behind the latest time seen, so late
-    records still count; updated windows are merged into a keyed table each
-    batch, which holds the final counts.
+    Windows never close, so late records always count; the state is one small
+    row per topic and window. Updated windows are merged into a keyed table
+    each batch, which holds the final counts.
     """
     use_rocksdb_state(stream.sparkSession)
-    scored = score_records(drop_replays(stream, lateness), backend, extra=["msg_time"])
+    scored = score_records(drop_replays(stream, retention), backend, extra=["msg_time"])
     counts = (
         scored.groupBy("topic", F.window("msg_time", window))
         .agg(
@@ -179,10 +184,10 @@ def closed_window_counts(stream: DataFrame, path: str, checkpoint: str, window:
 
 
 def source_sentiment(stream: DataFrame, table_path: str, checkpoint: str, backend=None,
-                     lateness: str = DEFAULT_LATENESS, trigger: dict | None = None) -> StreamingQuery:
+                     retention: str = DEFAULT_RETENTION, trigger: dict | None = None) -> StreamingQuery:
     """Running per-source totals; each batch merges the updated sources into a keyed table."""
     use_rocksdb_state(stream.sparkSession)
-    scored = score_records(drop_replays(stream, lateness), backend, extra=["msg_key"])
+    scored = score_records(drop_replays(stream, retention), backend, extra=["msg_key"])
     ok = F.col("error").isNull()
     totals = scored.groupBy(source_of().alias("source")).agg(
         F.count(F.lit(1)).alias("n_records"),

@@ -33,7 +33,6 @@ def _files(spark):
 
 def test_scan_and_quarantine(spark):
     files = _files(spark)
-    assert corpus.listing_root(files) == ROOT
     got = {r.path: (r.label, r.file_name, r.raw, r.text) for r in corpus.scan_corpus(files, ROOT).collect()}
     assert got == {
         f"{ROOT}/neg/1.txt": ("neg", "1.txt", "món ngon\nlắm_nha\n", "món ngon\nlắm_nha"),
@@ -130,3 +129,15 @@ def test_near_duplicates_find_edited_copies(spark):
     assert got[("p/a", "p/c")] == 1.0
     assert abs(got[("p/a", "p/b")] - 35 / 41) < 1e-12 and abs(got[("p/b", "p/c")] - 35 / 41) < 1e-12
     assert not any("p/d" in k for k in got)
+
+
+def test_missing_class_and_stray_files(spark, tmp_path):
+    files = _files(spark)
+    only_neg = files.where("path like '%/neg/%'")
+    assert corpus.corpus_count(only_neg, ROOT).first().n_files == 2
+    assert corpus.report_missing_classes(corpus.corpus_count(only_neg, ROOT).first()) == ["pos"]
+    stray = files.unionByName(files.limit(1).selectExpr("'file:/data/a.txt' path", "modified_at", "n_bytes", "content"))
+    assert corpus.corpus_count(stray, ROOT).first().n_files == 4
+    quarantine = str(tmp_path / "q")
+    assert jobs.publish_corpus(files.where("false"), ROOT, str(tmp_path / "csv"), None, quarantine).count() == 0
+    assert not (tmp_path / "q").exists() and not (tmp_path / "csv").exists()

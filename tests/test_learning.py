@@ -1,7 +1,12 @@
 import numpy as np
+from pyspark.ml import PipelineModel
+from pyspark.sql import functions as F
 
 from commentflow.operators import learning
+from commentflow.operators.corpus import publish_rows, scan_corpus
 from commentflow.plans import queries
+from commentflow.plans.queries import REVIEWS_ROOT
+from commentflow.sources.tables import review_files
 
 
 def test_calibration_is_the_minimum(spark, medium):
@@ -39,3 +44,14 @@ def test_classifier_quality(spark, medium):
     held = queries.train_sentiment_classifier(spark, medium).toPandas()
     assert ((held.label == "pos").astype(int) == held.prediction).mean() >= 0.8
     assert ((held.p_pos > 0.5).astype(int) == held.prediction).all()
+
+
+def test_messages_are_cleaned_as_the_corpus(spark, small, tmp_path):
+    """A corpus comment sent as it was written scores like the corpus file."""
+    published = publish_rows(scan_corpus(review_files(spark, small), REVIEWS_ROOT))
+    learning.fit_classifier(published, str(tmp_path / "model"))
+    model = PipelineModel.load(str(tmp_path / "model"))
+    sent = scan_corpus(review_files(spark, small), REVIEWS_ROOT).select("path", "text")
+    a = learning.score_texts_trained(model, sent).select("path", F.col("p_pos").alias("a"))
+    b = learning.predict_with(model, published.select("path", "comment")).select("path", F.col("p_pos").alias("b"))
+    assert a.join(b, "path").where("abs(a - b) > 1e-12").count() == 0

@@ -50,3 +50,16 @@ def test_file_topic_publish_round_trip(spark, small, tmp_path):
     assert back.where("msg_key is not null").count() == 0
     per = back.groupBy("partition_id").agg({"msg_offset": "max", "*": "count"}).collect()
     assert all(r["max(msg_offset)"] == r["count(1)"] - 1 for r in per)
+
+
+def test_lagging_partition_loses_nothing(spark, tmp_path):
+    """One partition is read 12 hours of message time behind the other, across a restart and with a replay."""
+    row = "'t' topic, {p} partition_id, id msg_offset, timestamp'2026-06-02 {h}:00:00' msg_time, 0 time_type, binary('k') msg_key, binary('hi') msg_value"
+    topic, out, ck = (str(tmp_path / x) for x in ("topic", "out", "ck"))
+    ahead = spark.range(10).selectExpr(*row.format(p="int(0)", h=20).split(", "))
+    behind = spark.range(10).selectExpr(*row.format(p="int(1)", h="08").split(", "))
+    for part in (ahead, behind.unionByName(ahead.limit(3))):
+        _stage(spark, part, topic, "true")
+        sj.topic_mirror(FileTopic(topic).stream(spark), out, ck).awaitTermination()
+    rows = spark.read.parquet(out).groupBy("partition_id").count().collect()
+    assert {r["partition_id"]: r["count"] for r in rows} == {0: 10, 1: 10}
