@@ -168,7 +168,7 @@ def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     left, right = (sets.select(F.col("set_id").alias(x), F.col("shingles").alias(f"s{x}")) for x in "ab")
     both = F.size(F.array_intersect("sa", "sb"))
     return (
-        pairs.join(left, "a").join(right, "b")
+        left.join(broadcast_if_small(pairs, BROADCAST_ROWS), "a").join(right, "b")
         .select("a", "b", both.alias("both"), (F.size("sa") + F.size("sb")).alias("all"))
         .where(F.col("both") * (100 + percent) >= F.col("all") * percent)
         .select("a", "b")
@@ -204,7 +204,10 @@ def group_similar(docs: DataFrame, percent: int = PERCENT, shingle_words: int =
     shared = entries.groupBy("token").agg(F.min("set_id").alias("first"), F.max("set_id").alias("last")).where("first < last").checkpoint()
     lists = stored(entries.join(broadcast_if_small(shared, BROADCAST_ROWS), "token").distinct(), "lists")
     ids = lists.select("set_id").distinct().checkpoint()
-    sets = stored(_sets(docs, shingle_words, whole=True).join(broadcast_if_small(ids, BROADCAST_ROWS), "set_id", "left_semi").dropDuplicates(["set_id"]), "sets")
+    one = full.join(broadcast_if_small(ids, BROADCAST_ROWS), "set_id", "left_semi").groupBy("set_id").agg(F.min(F.struct("doc_id", "text_hash")).alias("x"))
+    one = broadcast_if_small(one.select(F.col("x.doc_id").alias("_id"), F.col("x.text_hash").alias("_hash")).checkpoint(), BROADCAST_ROWS)
+    chosen = docs.select("doc_id", "text").join(one, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_hash")), "left_semi")
+    sets = stored(_sets(chosen, shingle_words, whole=True).dropDuplicates(["set_id"]), "sets")
 
     def pairs(frame: DataFrame) -> DataFrame:
         alike = F.least("na", "nb") * 100 >= F.greatest("na", "nb") * percent
@@ -238,7 +241,7 @@ def group_similar(docs: DataFrame, percent: int = PERCENT, shingle_words: int =
     left = labelled(links)
     right = left.select("token", F.col("set_id").alias("b"), F.col("n").alias("nb"), F.col("root").alias("rb"))
     across = left.select("token", F.col("set_id").alias("a"), F.col("n").alias("na"), "root").join(right, "token").where("root < rb")
-    links = links.unionByName(_linked(pairs(across).join(done, ["a", "b"], "left_anti"), sets, percent)).checkpoint()
+    links = links.unionByName(_linked(pairs(across).join(done, ["a", "b"], "left_anti").checkpoint(), sets, percent)).checkpoint()
 
     groups = connected_components(links).select(F.col("node").alias("set_id"), "root")
     degree = links.select(F.explode(F.array("a", "b")).alias("set_id")).groupBy("set_id").agg(F.count(F.lit(1)).alias("n_links"))
