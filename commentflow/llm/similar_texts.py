@@ -38,7 +38,7 @@ SKETCH_BITS = 20  # counters by which shingles are ordered from rare to frequent
 SCAN_COST = 3.0  # of one entry of an inverted list, against one enumerated subset
 LARGEST_LIGHT = 16
 BROADCAST_ROWS = 1_000_000
-PIVOT_ROUNDS = 2
+PIVOT_ROUNDS = 1
 
 
 def overlap(n: int, m: int, percent: int = PERCENT) -> int:
