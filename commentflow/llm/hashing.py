@@ -44,9 +44,9 @@ def slice_hashes(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.n
     return mix((sums[ends] - sums[starts]) * powers(len(sums))[1][starts] + (ends - starts).astype(np.uint64) * GOLDEN)
 
 
-def word_hashes(text: str | None, lower: bool = True) -> np.ndarray:
+def word_hashes(text: str | bytes | None, lower: bool = True) -> np.ndarray:
     """A hash for each run of characters between ASCII white space, A-Z lower-cased on demand."""
-    data = np.frombuffer((text or "").encode(), np.uint8)
+    data = np.frombuffer(text if isinstance(text, bytes) else (text or "").encode(), np.uint8)
     if lower:
         data = _LOWER[data]
     edges = np.flatnonzero(np.diff(_SPACE[data], prepend=1, append=1))
@@ -61,7 +61,7 @@ def run_hashes(words: np.ndarray, n: int) -> np.ndarray:
     return out
 
 
-def shingle_set(text: str | None, n: int) -> np.ndarray:
+def shingle_set(text: str | bytes | None, n: int) -> np.ndarray:
     """The sorted distinct hashes of a text's ``n``-word runs; a shorter text is one run of all its words."""
     words = word_hashes(text)
     return np.unique(run_hashes(words, min(n, max(1, len(words)))))

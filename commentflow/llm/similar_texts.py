@@ -19,22 +19,25 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from functools import lru_cache
 from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from commentflow.llm.columns import broadcast_if_small
 from commentflow.llm.components import connected_components
 from commentflow.llm.hashing import GOLDEN, mix, shingle_set
-from commentflow.session import checkpoint_root, ship_package, work_dir
+from commentflow.session import ship_package, work_dir
 from commentflow.sources.tables import read_table
 
 SHINGLE_WORDS = 5
 PERCENT = 75  # Jaccard similarity from which two texts are linked
 SKETCH_BITS = 20  # counters by which shingles are ordered from rare to frequent
+SLICES = 64  # in which the counters are added up
 SCAN_COST = 3.0  # of one entry of an inverted list, against one enumerated subset
 LARGEST_LIGHT = 16
 BROADCAST_ROWS = 1_000_000
@@ -71,57 +74,57 @@ def _set_id(s: np.ndarray) -> int:
     return int(mix(mix(s + GOLDEN).sum(keepdims=True) + np.uint64(len(s))).view(np.int64)[0]) if len(s) else 0
 
 
-def _sets(docs: DataFrame, shingle_words: int, whole: bool = False) -> DataFrame:
-    """``doc_id, text_hash, set_id, n``: the hash of each text's shingle set and its size; or ``set_id, shingles``."""
+def _read_texts(docs: DataFrame, shingle_words: int) -> DataFrame:
+    """One pass over all texts, with two kinds of rows.
+
+    For each document ``row, doc_id, text_hash, set_id, n, packed``: the hash of
+    its shingle set, the size of that, and the text compressed. And for each task
+    ``slice, counts``: how often it met shingles, in a fixed number of counters
+    by the low bits of their hash.
+    """
 
     def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pack = zstandard.ZstdCompressor(3).compress
+        total, kind = np.zeros(1 << SKETCH_BITS, np.int64), None
         for batch in batches:
+            kind = batch.column(1).type
             for start in range(0, len(batch), 1000):
                 part = batch.slice(start, 1000)
-                sets = [shingle_set(t.as_py(), shingle_words) for t in part.column(1)]
-                ids, sizes = pa.array([_set_id(s) for s in sets], pa.int64()), [len(s) for s in sets]
-                if whole:
-                    offsets = pa.array(np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32))
-                    lists = pa.ListArray.from_arrays(offsets, pa.array(np.concatenate(sets).view(np.int64)))
-                    yield pa.RecordBatch.from_arrays([ids, lists], ["set_id", "shingles"])
-                else:
-                    yield pa.RecordBatch.from_arrays([part.column(0), part.column(2), ids, pa.array(sizes, pa.int64())], ["doc_id", "text_hash", "set_id", "n"])
+                texts = [(t.as_py() or "").encode() for t in part.column(3)]
+                sets = [shingle_set(t, shingle_words) for t in texts]
+                low = np.concatenate(sets) & np.uint64((1 << SKETCH_BITS) - 1)
+                total += np.bincount(low.astype(np.int64), minlength=len(total))
+                found = [pa.array([_set_id(s) for s in sets], pa.int64()), pa.array([len(s) for s in sets], pa.int64()), pa.array([pack(t) for t in texts])]
+                none = [pa.nulls(len(part), pa.int32()), pa.nulls(len(part), pa.binary())]
+                yield pa.RecordBatch.from_arrays([*part.columns[:3], *found, *none], names)
+        if kind is not None:
+            counts = [pa.array(range(SLICES), pa.int32()), pa.array([x.astype("<u4").tobytes() for x in np.split(total, SLICES)])]
+            none = [pa.nulls(SLICES, t) for t in (pa.int64(), kind, pa.int64(), pa.int64(), pa.int64(), pa.binary())]
+            yield pa.RecordBatch.from_arrays([*none, *counts], names)
 
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    columns = "set_id bigint, shingles array<bigint>" if whole else f"doc_id {kind}, text_hash bigint, set_id bigint, n bigint"
-    return docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash")).mapInArrow(convert, columns)
+    names = ["row", "doc_id", "text_hash", "set_id", "n", "packed", "slice", "counts"]
+    types = ["bigint", docs.schema["doc_id"].dataType.simpleString(), "bigint", "bigint", "bigint", "binary", "int", "binary"]
+    rows = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", F.xxhash64("text").alias("text_hash"), "text")
+    return rows.mapInArrow(convert, ", ".join(map(" ".join, zip(names, types))))
 
 
-def _frequencies(docs: DataFrame, shingle_words: int) -> np.ndarray:
+def _frequencies(counts: DataFrame) -> np.ndarray:
     """How frequent shingles are, by the low bits of their hash, on a logarithmic scale of one byte.
 
-    Each task counts into a fixed number of counters and the counts are added
-    up in slices. The order only has to be the same everywhere, so shingles
-    that share a counter cost time but no result.
+    The order only has to be the same everywhere, so shingles that share a
+    counter cost time but no result.
     """
-    n_slices = 64
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(1 << SKETCH_BITS, np.int64)
-        for batch in batches:
-            found = [shingle_set(t.as_py(), shingle_words) for t in batch.column(0)]
-            if found:
-                low = np.concatenate(found) & np.uint64((1 << SKETCH_BITS) - 1)
-                total += np.bincount(low.astype(np.int64), minlength=len(total))
-        parts = [x.astype("<u4").tobytes() for x in np.split(total, n_slices)]
-        yield pa.RecordBatch.from_arrays([pa.array(range(n_slices), pa.int32()), pa.array(parts)], ["slice", "counts"])
 
     def add(table: pa.Table) -> pa.Table:
         total = sum(np.frombuffer(x.as_py(), "<u4").astype(np.int64) for x in table["counts"])
         level = np.minimum(16 * np.log2(1 + total), 255).astype(np.uint8)
         return pa.table({"slice": table["slice"][:1], "counts": pa.array([level.tobytes()])})
 
-    counts = docs.select("text").mapInArrow(count, "slice int, counts binary")
     parts = counts.groupBy("slice").applyInArrow(add, "slice int, counts binary").collect()  # one byte per counter
     return np.frombuffer(b"".join(r["counts"] for r in sorted(parts)), np.uint8) if parts else np.zeros(1 << SKETCH_BITS, np.uint8)
 
 
-def _entries(docs: DataFrame, level: np.ndarray, bound: int, shingle_words: int, percent: int) -> DataFrame:
+def _entries(texts: DataFrame, level: np.ndarray, bound: int, shingle_words: int, percent: int) -> DataFrame:
     """``token, set_id, n``: the subsets of light sets and the first shingles of heavy ones."""
     sent = level.tobytes()
 
@@ -132,47 +135,49 @@ def _entries(docs: DataFrame, level: np.ndarray, bound: int, shingle_words: int,
             keys.append(mix(mix(picked + GOLDEN).sum(axis=1) + np.uint64(size)))
         return np.concatenate(keys)
 
+    def tokens(s: np.ndarray, rank: np.ndarray) -> np.ndarray:
+        own = [subsets(s)] if len(s) <= bound else []
+        if 100 * len(s) > percent * bound:
+            order = (rank[s & np.uint64(len(rank) - 1)].astype(np.uint64) << np.uint64(56)) | (s >> np.uint64(8))
+            k = prefix_size(len(s), percent)
+            own.append(s[np.argpartition(order, k - 1)[:k]])
+        return np.concatenate(own)
+
     def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rank = np.frombuffer(sent, np.uint8)
+        rank, unpack = np.frombuffer(sent, np.uint8), zstandard.ZstdDecompressor().decompress
         for batch in batches:
             for start in range(0, len(batch), 2000):
                 part = batch.slice(start, 2000)
-                tokens, ids, n = [np.zeros(0, np.uint64)], [0], [0]
-                for text in part.column(0):
-                    s = shingle_set(text.as_py(), shingle_words)
-                    if not len(s):
-                        continue
-                    own = [subsets(s)] if len(s) <= bound else []
-                    if 100 * len(s) > percent * bound:
-                        order = (rank[s & np.uint64(len(rank) - 1)].astype(np.uint64) << np.uint64(56)) | (s >> np.uint64(8))
-                        k = prefix_size(len(s), percent)
-                        own.append(s[np.argpartition(order, k - 1)[:k]])
-                    tokens.append(np.concatenate(own))
-                    ids.append(_set_id(s))
-                    n.append(len(s))
-                sizes = [len(t) for t in tokens]
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        pa.array(np.concatenate(tokens).view(np.int64)),
-                        pa.array(np.repeat(np.array(ids, np.int64), sizes)),
-                        pa.array(np.repeat(np.array(n, np.int64), sizes)),
-                    ],
-                    ["token", "set_id", "n"],
-                )
-
-    return docs.select("text").mapInArrow(convert, "token bigint, set_id bigint, n bigint")
-
-
-def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+                found = [tokens(shingle_set(unpack(t.as_py()), shingle_words), rank) for t in part.column(2)]
+                sizes = [len(t) for t in found]
+                ids, n = (np.repeat(part.column(i).to_numpy(), sizes) for i in (0, 1))
+                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(found).view(np.int64)), pa.array(ids), pa.array(n)], ["token", "set_id", "n"])
+
+    return texts.select("set_id", "n", "packed").mapInArrow(convert, "token bigint, set_id bigint, n bigint")
+
+
+def _linked(pairs: DataFrame, texts: DataFrame, shingle_words: int, percent: int) -> DataFrame:
     """The pairs ``a, b`` whose whole sets are similar enough."""
-    left, right = (sets.select(F.col("set_id").alias(x), F.col("shingles").alias(f"s{x}")) for x in "ab")
-    both = F.size(F.array_intersect("sa", "sb"))
-    return (
-        left.join(broadcast_if_small(pairs, BROADCAST_ROWS), "a").join(right, "b")
-        .select("a", "b", both.alias("both"), (F.size("sa") + F.size("sb")).alias("all"))
-        .where(F.col("both") * (100 + percent) >= F.col("all") * percent)
-        .select("a", "b")
-    )
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        unpack = zstandard.ZstdDecompressor().decompress
+
+        @lru_cache(32)  # many texts are compared with the same one
+        def pivot(packed: bytes) -> np.ndarray:
+            return shingle_set(unpack(packed), shingle_words)
+
+        for batch in batches:
+            alike = []
+            for x, y in zip(batch.column(2), batch.column(3)):
+                s, t = shingle_set(unpack(x.as_py()), shingle_words), pivot(y.as_py())
+                both = len(np.intersect1d(s, t, assume_unique=True))
+                alike.append(both * (100 + percent) >= (len(s) + len(t)) * percent)
+            yield batch.select([0, 1]).filter(pa.array(alike, pa.bool_()))
+
+    left, right = (texts.select(F.col("set_id").alias(x), F.col("packed").alias(f"text_{x}")) for x in "ab")
+    left = left.join(broadcast_if_small(pairs, BROADCAST_ROWS), "a")
+    right = right.join(broadcast_if_small(pairs.select("b").distinct(), BROADCAST_ROWS), "b", "left_semi")
+    return left.join(right, "b").select("a", "b", "text_a", "text_b").mapInArrow(compare, "a bigint, b bigint")
 
 
 def group_similar(docs: DataFrame, percent: int = PERCENT, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
@@ -187,41 +192,40 @@ def group_similar(docs: DataFrame, percent: int = PERCENT, shingle_words: int =
     """
     spark = docs.sparkSession
     ship_package(spark)
-    checkpoint_root(spark)
-    members = _sets(docs, shingle_words).checkpoint()
-    full = members.where("n > 0")
-    sizes = {r["n"]: r["k"] for r in full.where(f"n <= {2 * LARGEST_LIGHT}").groupBy("n").agg(F.count_distinct("set_id").alias("k")).collect()}
-    bound = choose_boundary(sizes, percent)
-
     folder = work_dir(spark, "similar-texts")
 
     def stored(frame: DataFrame, name: str) -> DataFrame:
-        frame.write.parquet(f"{folder}/{name}")
+        frame.write.parquet(f"{folder}/{name}", compression="zstd")
         return spark.read.parquet(f"{folder}/{name}")
 
+    read = stored(_read_texts(docs, shingle_words), "texts")
+    members = read.where("slice is null").select("row", "doc_id", "text_hash", "set_id", "n")
+    full = members.where("n > 0")
+    sizes = {r["n"]: r["k"] for r in full.where(f"n <= {2 * LARGEST_LIGHT}").groupBy("n").agg(F.count_distinct("set_id").alias("k")).collect()}
+    bound = choose_boundary(sizes, percent)
+
+    # One text stands for all that have the same set.
+    one = full.groupBy("set_id").agg(F.min("row").alias("row")).select("row").checkpoint()
+    texts = read.where("n > 0").join(broadcast_if_small(one, BROADCAST_ROWS), "row", "left_semi").select("set_id", "n", "packed")
+
     # The lists: tokens that several different sets have.
-    entries = stored(_entries(docs, _frequencies(docs, shingle_words), bound, shingle_words, percent), "entries")
-    shared = entries.groupBy("token").agg(F.min("set_id").alias("first"), F.max("set_id").alias("last")).where("first < last").checkpoint()
-    lists = stored(entries.join(broadcast_if_small(shared, BROADCAST_ROWS), "token").distinct(), "lists")
-    ids = lists.select("set_id").distinct().checkpoint()
-    one = full.join(broadcast_if_small(ids, BROADCAST_ROWS), "set_id", "left_semi").groupBy("set_id").agg(F.min(F.struct("doc_id", "text_hash")).alias("x"))
-    one = broadcast_if_small(one.select(F.col("x.doc_id").alias("_id"), F.col("x.text_hash").alias("_hash")).checkpoint(), BROADCAST_ROWS)
-    chosen = docs.select("doc_id", "text").join(one, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_hash")), "left_semi")
-    sets = stored(_sets(chosen, shingle_words, whole=True).dropDuplicates(["set_id"]), "sets")
+    level = _frequencies(read.where("slice is not null").select("slice", "counts"))
+    entries = stored(_entries(texts, level, bound, shingle_words, percent), "entries")
+    shared = entries.groupBy("token").agg(F.count(F.lit(1)).alias("k")).where("k > 1").select("token").checkpoint()
+    lists = stored(entries.join(broadcast_if_small(shared, BROADCAST_ROWS), "token"), "lists")
 
     def pairs(frame: DataFrame) -> DataFrame:
         alike = F.least("na", "nb") * 100 >= F.greatest("na", "nb") * percent
-        return frame.where((F.col("a") != F.col("b")) & alike).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+        return frame.where((F.col("a") != F.col("b")) & alike).select("a", "b").distinct()
 
     def labelled(links: DataFrame | None) -> DataFrame:
         """The lists with each member's group so far, without lists that lie in one group."""
-        rows = lists.select("token", "set_id", "n")
         if links is None:
-            return rows.withColumn("root", F.col("set_id"))
+            return lists.withColumn("root", F.col("set_id"))
         groups = connected_components(links).select(F.col("node").alias("set_id"), "root")
-        rows = rows.join(groups, "set_id", "left").withColumn("root", F.coalesce("root", "set_id")).checkpoint()
-        apart = rows.groupBy("token").agg(F.min("root").alias("x"), F.max("root").alias("y")).where("x < y").select("token")
-        return rows.join(apart, "token", "left_semi")
+        rows = lists.join(broadcast_if_small(groups, BROADCAST_ROWS), "set_id", "left").withColumn("root", F.coalesce("root", "set_id"))
+        apart = rows.groupBy("token").agg(F.min("root").alias("x"), F.max("root").alias("y")).where("x < y").select("token").checkpoint()
+        return rows.join(broadcast_if_small(apart, BROADCAST_ROWS), "token", "left_semi")
 
     # In each round a list has one pivot, and a member is compared with the first pivot of all its lists.
     links = done = None
@@ -233,7 +237,7 @@ def group_similar(docs: DataFrame, percent: int = PERCENT, shingle_words: int =
         alike = F.least("na", "p.nb") * 100 >= F.greatest("na", "p.nb") * percent
         met = met.where(alike).groupBy("a", "na").agg(F.min("p").alias("p")).select("a", "na", "p.b", "p.nb")
         near = pairs(met).checkpoint()
-        found = _linked(near, sets, percent)
+        found = _linked(near, texts, shingle_words, percent)
         links = (found if links is None else links.unionByName(found)).checkpoint()
         done = near if done is None else done.unionByName(near)
 
@@ -241,10 +245,12 @@ def group_similar(docs: DataFrame, percent: int = PERCENT, shingle_words: int =
     left = labelled(links)
     right = left.select("token", F.col("set_id").alias("b"), F.col("n").alias("nb"), F.col("root").alias("rb"))
     across = left.select("token", F.col("set_id").alias("a"), F.col("n").alias("na"), "root").join(right, "token").where("root < rb")
-    links = links.unionByName(_linked(pairs(across).join(done, ["a", "b"], "left_anti").checkpoint(), sets, percent)).checkpoint()
+    both_ways = done.unionByName(done.select(F.col("b").alias("a"), F.col("a").alias("b")))
+    links = links.unionByName(_linked(pairs(across).join(both_ways, ["a", "b"], "left_anti").checkpoint(), texts, shingle_words, percent)).checkpoint()
 
     groups = connected_components(links).select(F.col("node").alias("set_id"), "root")
-    degree = links.select(F.explode(F.array("a", "b")).alias("set_id")).groupBy("set_id").agg(F.count(F.lit(1)).alias("n_links"))
+    once = links.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    degree = once.select(F.explode(F.array("a", "b")).alias("set_id")).groupBy("set_id").agg(F.count(F.lit(1)).alias("n_links"))
     of_set = full.groupBy("set_id").agg(F.min("doc_id").alias("own")).join(groups, "set_id", "left").withColumn("root", F.coalesce("root", "set_id"))
     smallest = of_set.groupBy("root").agg(F.min("own").alias("component_id"))
     named = of_set.join(smallest, "root").join(degree, "set_id", "left").select("set_id", "component_id", "n_links").checkpoint()
