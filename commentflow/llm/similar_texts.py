@@ -7,10 +7,13 @@ first and only as many as a similar set can't miss. The boundary is where the
 two cost least in total.
 
 Lists are not turned into all their pairs. Members are first compared with a
-few pivots of their lists; whatever is linked by then counts as one group, and
-only members of different groups are still compared with each other. Every pair
-is decided on the whole sets. So no link between groups is missed, while a
-thousand edited copies of a text need some thousand comparisons, not a million.
+few pivots of their lists, for as many rounds as that saves more pairs than it
+costs; whatever is linked by then counts as one group, and only members of
+different groups are still compared with each other. Of those pairs a summary of
+512 parity bits rules out what can't be similar: sets that differ in d shingles
+differ in at most d bits. Every other pair is decided on the whole sets. So no
+link between groups is missed, while a thousand edited copies of a text need
+some thousand comparisons, not a million.
 
 Shingles, subsets and whole sets are compared by 64-bit hashes.
 """
@@ -25,7 +28,7 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from commentflow.llm.columns import broadcast_if_small
@@ -41,7 +44,9 @@ SLICES = 64  # in which the counters are added up
 SCAN_COST = 3.0  # of one entry of an inverted list, against one enumerated subset
 LARGEST_LIGHT = 16
 BROADCAST_ROWS = 1_000_000
-PIVOT_ROUNDS = 1
+PARITY_BITS = 512  # of the summary that shows most dissimilar sets without reading them
+PIVOT_ROUNDS = 8  # at most; further rounds would only save comparisons
+PAIRS_PER_ENTRY = 2  # more pairs than this for each list entry are worth another round
 
 
 def overlap(n: int, m: int, percent: int = PERCENT) -> int:
@@ -74,18 +79,31 @@ def _set_id(s: np.ndarray) -> int:
     return int(mix(mix(s + GOLDEN).sum(keepdims=True) + np.uint64(len(s))).view(np.int64)[0]) if len(s) else 0
 
 
+def _parity(s: np.ndarray) -> np.ndarray:
+    """For each of a fixed number of bits, whether an odd number of the set's shingles falls on it."""
+    odd = np.bincount((s >> np.uint64(40)).astype(np.int64) % PARITY_BITS, minlength=PARITY_BITS) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
+def _may_link(percent: int) -> Column:
+    """Whether sets of sizes ``na`` and ``nb`` with parities ``pa`` and ``pb`` can be similar enough."""
+    differ = sum((F.bit_count(F.get("pa", F.lit(i)).bitwiseXOR(F.get("pb", F.lit(i)))) for i in range(PARITY_BITS // 64)), F.lit(0))
+    size = F.col("na") + F.col("nb")
+    return (size - differ) * (100 + percent) >= size * (2 * percent)
+
+
 def _read_texts(docs: DataFrame, shingle_words: int) -> DataFrame:
     """One pass over all texts, with two kinds of rows.
 
-    For each document ``row, doc_id, text_hash, set_id, n, packed``: the hash of
-    its shingle set, the size of that, and the text compressed. And for each task
+    For each document ``row, doc_id, text_hash, set_id, n, parity, packed``: the
+    hash of its shingle set, the size and parity bits of that, and the text compressed. And for each task
     ``slice, counts``: how often it met shingles, in a fixed number of counters
     by the low bits of their hash.
     """
 
     def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pack = zstandard.ZstdCompressor(3).compress
-        total, kind = np.zeros(1 << SKETCH_BITS, np.int64), None
+        total, kind, bits = np.zeros(1 << SKETCH_BITS, np.int64), None, pa.list_(pa.int64())
         for batch in batches:
             kind = batch.column(1).type
             for start in range(0, len(batch), 1000):
@@ -94,16 +112,16 @@ def _read_texts(docs: DataFrame, shingle_words: int) -> DataFrame:
                 sets = [shingle_set(t, shingle_words) for t in texts]
                 low = np.concatenate(sets) & np.uint64((1 << SKETCH_BITS) - 1)
                 total += np.bincount(low.astype(np.int64), minlength=len(total))
-                found = [pa.array([_set_id(s) for s in sets], pa.int64()), pa.array([len(s) for s in sets], pa.int64()), pa.array([pack(t) for t in texts])]
+                found = [pa.array([_set_id(s) for s in sets], pa.int64()), pa.array([len(s) for s in sets], pa.int64()), pa.array([_parity(s) for s in sets], bits), pa.array([pack(t) for t in texts])]
                 none = [pa.nulls(len(part), pa.int32()), pa.nulls(len(part), pa.binary())]
                 yield pa.RecordBatch.from_arrays([*part.columns[:3], *found, *none], names)
         if kind is not None:
             counts = [pa.array(range(SLICES), pa.int32()), pa.array([x.astype("<u4").tobytes() for x in np.split(total, SLICES)])]
-            none = [pa.nulls(SLICES, t) for t in (pa.int64(), kind, pa.int64(), pa.int64(), pa.int64(), pa.binary())]
+            none = [pa.nulls(SLICES, t) for t in (pa.int64(), kind, pa.int64(), pa.int64(), pa.int64(), bits, pa.binary())]
             yield pa.RecordBatch.from_arrays([*none, *counts], names)
 
-    names = ["row", "doc_id", "text_hash", "set_id", "n", "packed", "slice", "counts"]
-    types = ["bigint", docs.schema["doc_id"].dataType.simpleString(), "bigint", "bigint", "bigint", "binary", "int", "binary"]
+    names = ["row", "doc_id", "text_hash", "set_id", "n", "parity", "packed", "slice", "counts"]
+    types = ["bigint", docs.schema["doc_id"].dataType.simpleString(), "bigint", "bigint", "bigint", "array<bigint>", "binary", "int", "binary"]
     rows = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", F.xxhash64("text").alias("text_hash"), "text")
     return rows.mapInArrow(convert, ", ".join(map(" ".join, zip(names, types))))
 
@@ -206,7 +224,7 @@ def group_similar(docs: DataFrame, percent: int = PERCENT, shingle_words: int =
 
     # One text stands for all that have the same set.
     one = full.groupBy("set_id").agg(F.min("row").alias("row")).select("row").checkpoint()
-    texts = read.where("n > 0").join(broadcast_if_small(one, BROADCAST_ROWS), "row", "left_semi").select("set_id", "n", "packed")
+    texts = read.where("n > 0").join(broadcast_if_small(one, BROADCAST_ROWS), "row", "left_semi").select("set_id", "n", "parity", "packed")
 
     # The lists: tokens that several different sets have.
     level = _frequencies(read.where("slice is not null").select("slice", "counts"))
@@ -218,6 +236,12 @@ def group_similar(docs: DataFrame, percent: int = PERCENT, shingle_words: int =
         alike = F.least("na", "nb") * 100 >= F.greatest("na", "nb") * percent
         return frame.where((F.col("a") != F.col("b")) & alike).select("a", "b").distinct()
 
+    def n_across(rows: DataFrame) -> int:
+        """How many pairs the lists have whose members are in different groups."""
+        k = F.col("k")
+        of_list = rows.groupBy("token", "root").agg(F.count(F.lit(1)).alias("k")).groupBy("token").agg((F.sum(k) * F.sum(k) - F.sum(k * k)).alias("pairs"))
+        return (of_list.agg(F.sum("pairs")).first()[0] or 0) // 2
+
     def labelled(links: DataFrame | None) -> DataFrame:
         """The lists with each member's group so far, without lists that lie in one group."""
         if links is None:
@@ -229,22 +253,28 @@ def group_similar(docs: DataFrame, percent: int = PERCENT, shingle_words: int =
 
     # In each round a list has one pivot, and a member is compared with the first pivot of all its lists.
     links = done = None
+    n_entries = lists.count()
     for turn in range(PIVOT_ROUNDS):
         rows = labelled(links)
+        if turn and n_across(rows) <= PAIRS_PER_ENTRY * n_entries:
+            break
         order = F.xxhash64("set_id", F.lit(turn))
         pivots = rows.groupBy("token").agg(F.min(F.struct(order.alias("o"), F.col("set_id").alias("b"), F.col("n").alias("nb"), F.col("root").alias("rb"))).alias("p"))
         met = rows.select("token", F.col("set_id").alias("a"), F.col("n").alias("na"), "root").join(pivots, "token").where("root != p.rb")
         alike = F.least("na", "p.nb") * 100 >= F.greatest("na", "p.nb") * percent
         met = met.where(alike).groupBy("a", "na").agg(F.min("p").alias("p")).select("a", "na", "p.b", "p.nb")
         near = pairs(met).checkpoint()
-        found = _linked(near, texts, shingle_words, percent)
-        links = (found if links is None else links.unionByName(found)).checkpoint()
+        found = _linked(near, texts, shingle_words, percent).checkpoint()
+        links = found if links is None else links.unionByName(found)
         done = near if done is None else done.unionByName(near)
+        if found.isEmpty():
+            break
 
     # Then all members of groups that are still apart.
-    left = labelled(links)
-    right = left.select("token", F.col("set_id").alias("b"), F.col("n").alias("nb"), F.col("root").alias("rb"))
-    across = left.select("token", F.col("set_id").alias("a"), F.col("n").alias("na"), "root").join(right, "token").where("root < rb")
+    left = labelled(links).join(broadcast_if_small(texts.select("set_id", "parity"), BROADCAST_ROWS), "set_id")
+    right = left.select("token", F.col("set_id").alias("b"), F.col("n").alias("nb"), F.col("root").alias("rb"), F.col("parity").alias("pb"))
+    left = left.select("token", F.col("set_id").alias("a"), F.col("n").alias("na"), "root", F.col("parity").alias("pa"))
+    across = left.join(right, "token").where((F.col("root") < F.col("rb")) & _may_link(percent))
     both_ways = done.unionByName(done.select(F.col("b").alias("a"), F.col("a").alias("b")))
     links = links.unionByName(_linked(pairs(across).join(both_ways, ["a", "b"], "left_anti").checkpoint(), texts, shingle_words, percent)).checkpoint()
 

@@ -46,6 +46,16 @@ def test_equals_a_plain_comparison(make_docs):
     assert got == plain(texts)
 
 
+def test_edited_copies_of_one_text_need_several_rounds(make_docs, monkeypatch):
+    """Copies on both sides of the threshold, all in the same lists, are grouped as by a plain comparison."""
+    rng = random.Random(8)
+    base = [f"w{i}" for i in range(80)]
+    texts = [edited(rng, base, rng.choice([1, 2, 3, 4])) for _ in range(120)]
+    monkeypatch.setattr("commentflow.llm.similar_texts.PAIRS_PER_ENTRY", 0)
+    got = {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in group_similar(make_docs(texts)).collect()}
+    assert got == plain(texts)
+
+
 def test_one_of_each_stays(spark, make_docs):
     text = " ".join(f"w{i}" for i in range(50))
     rows = [(1, text), (1, text), (2, text + " more"), (3, "other words here"), (4, None), (5, ""), (None, text), (None, "no id"), (None, "no id")]
