@@ -121,12 +121,17 @@ class FileTopic:
 
 
 class KafkaTopic:
-    """A Kafka topic; needs ``org.apache.spark:spark-sql-kafka-0-10`` on the classpath."""
+    """A Kafka topic; needs ``org.apache.spark:spark-sql-kafka-0-10`` on the classpath.
+
+    ``options`` go to readers and writers alike: a broker that demands a login
+    and encryption takes its ``kafka.security.protocol``, ``kafka.sasl.*`` and
+    ``kafka.ssl.*`` settings there. Producer settings go to writers alone.
+    """
 
     def __init__(self, servers: str, name: str, options: dict | None = None):
         self.servers = servers
         self.name = name
-        self.options = {**PRODUCER_OPTIONS, **(options or {})}
+        self.options = dict(options or {})
 
     def publish(self, values: DataFrame, key_col: str | None = None) -> None:
         cols = [F.col("value").cast("binary").alias("value")]
@@ -136,7 +141,7 @@ class KafkaTopic:
             values.select(*cols).write.format("kafka")
             .option("kafka.bootstrap.servers", self.servers)
             .option("topic", self.name)
-            .options(**self.options)
+            .options(**{**PRODUCER_OPTIONS, **self.options})
             .save()
         )
 
@@ -147,6 +152,7 @@ class KafkaTopic:
             .option("kafka.bootstrap.servers", self.servers)
             .option("subscribe", self.name)
             .option("startingOffsets", starting_offsets)
+            .options(**self.options)
         )
         if max_offsets_per_trigger:
             r = r.option("maxOffsetsPerTrigger", str(max_offsets_per_trigger))
