@@ -7,8 +7,8 @@ first and only as many as a similar set can't miss. The boundary is where the
 two cost least in total.
 
 Lists are not turned into all their pairs. Members are first compared with a
-few pivots of their lists, in rounds that go on while the last one saved more
-pairs than it cost; whatever is linked by then counts as one group, and only members of
+few pivots of their lists, in up to four rounds while there are more pairs than
+another round would cost; whatever is linked by then counts as one group, and only members of
 different groups are still compared with each other. Of those pairs a summary of
 512 parity bits rules out what can't be similar: sets that differ in d shingles
 differ in at most d bits. Every other pair is decided on the whole sets. So no
@@ -48,7 +48,7 @@ SCAN_COST = 3.0  # of one entry of an inverted list, against one enumerated subs
 LARGEST_LIGHT = 16
 BROADCAST_ROWS = 1_000_000
 PARITY_BITS = 512  # of the summary that shows most dissimilar sets without reading them
-PIVOT_ROUNDS = 8  # at most; further rounds would only save comparisons
+PIVOT_ROUNDS = 4  # at most; further rounds would only save comparisons
 PAIRS_PER_ENTRY = 20  # a round shuffles each entry several times; a pair costs a look at its parity bits
 
 
@@ -255,17 +255,15 @@ def group_similar(docs: DataFrame, percent: int = PERCENT, shingle_words: int =
         return rows.join(broadcast_if_small(apart, BROADCAST_ROWS), "token", "left_semi")
 
     # In each round a list has one pivot, and a member is compared with the first pivot of all its lists.
-    links = done = before = None
+    links = done = None
     n_entries = lists.count()
     for turn in range(PIVOT_ROUNDS):
         rows = labelled(links)
         if turn:
             n_pairs = n_across(rows)
             log.info("after round %d, %d list entries give %d pairs", turn, n_entries, n_pairs)
-            worth = PAIRS_PER_ENTRY * n_entries
-            if n_pairs <= worth or (before is not None and before - n_pairs <= worth):
+            if n_pairs <= PAIRS_PER_ENTRY * n_entries:
                 break
-            before = n_pairs
         order = F.xxhash64("set_id", F.lit(turn))
         pivots = rows.groupBy("token").agg(F.min(F.struct(order.alias("o"), F.col("set_id").alias("b"), F.col("n").alias("nb"), F.col("root").alias("rb"))).alias("p"))
         met = rows.select("token", F.col("set_id").alias("a"), F.col("n").alias("na"), "root").join(pivots, "token").where("root != p.rb")
