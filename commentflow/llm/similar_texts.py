@@ -7,13 +7,14 @@ first and only as many as a similar set can't miss. The boundary is where the
 two cost least in total.
 
 Lists are not turned into all their pairs. Members are first compared with a
-few pivots of their lists, in up to four rounds while there are more pairs than
-another round would cost; whatever is linked by then counts as one group, and only members of
-different groups are still compared with each other. Of those pairs a summary of
-512 parity bits rules out what can't be similar: sets that differ in d shingles
-differ in at most d bits. Every other pair is decided on the whole sets. So no
-link between groups is missed, while a thousand edited copies of a text need
-some thousand comparisons, not a million.
+few pivots of their lists, in up to four rounds while each at least halves the
+pairs; whatever is linked by then counts as one group, and only members of
+different groups are still compared with each other. Of those pairs two looks
+rule out what can't be similar: how many shingles follow the one where the sets
+meet, and a summary of 512 parity bits, as sets that differ in d shingles differ
+in at most d bits. Every other pair is decided on the whole sets. So no link
+between groups is missed, while a thousand edited copies of a text need some
+thousand comparisons, not a million.
 
 Shingles, subsets and whole sets are compared by 64-bit hashes.
 """
@@ -89,10 +90,15 @@ def _parity(s: np.ndarray) -> np.ndarray:
 
 
 def _may_link(percent: int) -> Column:
-    """Whether sets of sizes ``na`` and ``nb`` with parities ``pa`` and ``pb`` can be similar enough."""
+    """Whether sets of sizes ``na`` and ``nb`` with parities ``pa`` and ``pb`` can be similar enough.
+
+    They meet at a shingle in places ``ia`` and ``ib``. If that is their first
+    common one, all others come after it in both sets.
+    """
     differ = sum((F.bit_count(F.get("pa", F.lit(i)).bitwiseXOR(F.get("pb", F.lit(i)))) for i in range(PARITY_BITS // 64)), F.lit(0))
     size = F.col("na") + F.col("nb")
-    return (size - differ) * (100 + percent) >= size * (2 * percent)
+    behind = F.least(F.col("na") - F.col("ia"), F.col("nb") - F.col("ib"))
+    return (behind * (100 + percent) >= size * percent) & ((size - differ) * (100 + percent) >= size * (2 * percent))
 
 
 def _read_texts(docs: DataFrame, shingle_words: int) -> DataFrame:
@@ -146,7 +152,12 @@ def _frequencies(counts: DataFrame) -> np.ndarray:
 
 
 def _entries(texts: DataFrame, level: np.ndarray, bound: int, shingle_words: int, percent: int) -> DataFrame:
-    """``token, set_id, n``: the subsets of light sets and the first shingles of heavy ones."""
+    """``token, set_id, n, place, usual``: the subsets of light sets and the first shingles of heavy ones.
+
+    ``place`` is a shingle's place in the common order, 0 for subsets.
+    ``usual`` tells how frequent a set's shingles are on average. Of a text and
+    its edited copies the text itself has the highest, as every edit adds rare ones.
+    """
     sent = level.tobytes()
 
     def subsets(s: np.ndarray) -> np.ndarray:
@@ -156,25 +167,30 @@ def _entries(texts: DataFrame, level: np.ndarray, bound: int, shingle_words: int
             keys.append(mix(mix(picked + GOLDEN).sum(axis=1) + np.uint64(size)))
         return np.concatenate(keys)
 
-    def tokens(s: np.ndarray, rank: np.ndarray) -> np.ndarray:
+    def tokens(s: np.ndarray, rank: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         own = [subsets(s)] if len(s) <= bound else []
+        places = [np.zeros(len(x), np.int32) for x in own]
         if 100 * len(s) > percent * bound:
             order = (rank[s & np.uint64(len(rank) - 1)].astype(np.uint64) << np.uint64(56)) | (s >> np.uint64(8))
             k = prefix_size(len(s), percent)
-            own.append(s[np.argpartition(order, k - 1)[:k]])
-        return np.concatenate(own)
+            first = np.argpartition(order, k - 1)[:k]
+            own.append(s[first[np.argsort(order[first])]])
+            places.append(np.arange(k, dtype=np.int32))
+        return np.concatenate(own), np.concatenate(places)
 
     def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rank, unpack = np.frombuffer(sent, np.uint8), zstandard.ZstdDecompressor().decompress
         for batch in batches:
             for start in range(0, len(batch), 2000):
                 part = batch.slice(start, 2000)
-                found = [tokens(shingle_set(unpack(t.as_py()), shingle_words), rank) for t in part.column(2)]
+                sets = [shingle_set(unpack(t.as_py()), shingle_words) for t in part.column(2)]
+                found, places = zip(*(tokens(s, rank) for s in sets))
+                usual = np.array([1000 * rank[s & np.uint64(len(rank) - 1)].mean() for s in sets]).astype(np.int32)
                 sizes = [len(t) for t in found]
                 ids, n = (np.repeat(part.column(i).to_numpy(), sizes) for i in (0, 1))
-                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(found).view(np.int64)), pa.array(ids), pa.array(n)], ["token", "set_id", "n"])
+                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(found).view(np.int64)), pa.array(ids), pa.array(n), pa.array(np.concatenate(places)), pa.array(np.repeat(usual, sizes))], ["token", "set_id", "n", "place", "usual"])
 
-    return texts.select("set_id", "n", "packed").mapInArrow(convert, "token bigint, set_id bigint, n bigint")
+    return texts.select("set_id", "n", "packed").mapInArrow(convert, "token bigint, set_id bigint, n bigint, place int, usual int")
 
 
 def _linked(pairs: DataFrame, texts: DataFrame, shingle_words: int, percent: int) -> DataFrame:
@@ -255,16 +271,18 @@ def group_similar(docs: DataFrame, percent: int = PERCENT, shingle_words: int =
         return rows.join(broadcast_if_small(apart, BROADCAST_ROWS), "token", "left_semi")
 
     # In each round a list has one pivot, and a member is compared with the first pivot of all its lists.
+    # The first pivots are the most usual sets, which most edited copies are linked to; later ones are random.
     links = done = None
-    n_entries = lists.count()
+    n_entries, n_before = lists.count(), n_across(labelled(None))
     for turn in range(PIVOT_ROUNDS):
         rows = labelled(links)
         if turn:
             n_pairs = n_across(rows)
             log.info("after round %d, %d list entries give %d pairs", turn, n_entries, n_pairs)
-            if n_pairs <= PAIRS_PER_ENTRY * n_entries:
+            if n_pairs <= PAIRS_PER_ENTRY * n_entries or 2 * n_pairs > n_before:
                 break
-        order = F.xxhash64("set_id", F.lit(turn))
+            n_before = n_pairs
+        order = F.struct((F.lit(0) if turn else -F.col("usual")).alias("rank"), F.xxhash64("set_id", F.lit(turn)).alias("hash"))
         pivots = rows.groupBy("token").agg(F.min(F.struct(order.alias("o"), F.col("set_id").alias("b"), F.col("n").alias("nb"), F.col("root").alias("rb"))).alias("p"))
         met = rows.select("token", F.col("set_id").alias("a"), F.col("n").alias("na"), "root").join(pivots, "token").where("root != p.rb")
         alike = F.least("na", "p.nb") * 100 >= F.greatest("na", "p.nb") * percent
@@ -278,8 +296,8 @@ def group_similar(docs: DataFrame, percent: int = PERCENT, shingle_words: int =
 
     # Then all members of groups that are still apart.
     left = labelled(links).join(broadcast_if_small(texts.select("set_id", "parity"), BROADCAST_ROWS), "set_id")
-    right = left.select("token", F.col("set_id").alias("b"), F.col("n").alias("nb"), F.col("root").alias("rb"), F.col("parity").alias("pb"))
-    left = left.select("token", F.col("set_id").alias("a"), F.col("n").alias("na"), "root", F.col("parity").alias("pa"))
+    right = left.select("token", F.col("set_id").alias("b"), F.col("n").alias("nb"), F.col("root").alias("rb"), F.col("place").alias("ib"), F.col("parity").alias("pb"))
+    left = left.select("token", F.col("set_id").alias("a"), F.col("n").alias("na"), "root", F.col("place").alias("ia"), F.col("parity").alias("pa"))
     across = left.join(right, "token").where((F.col("root") < F.col("rb")) & _may_link(percent))
     both_ways = done.unionByName(done.select(F.col("b").alias("a"), F.col("a").alias("b")))
     links = links.unionByName(_linked(pairs(across).join(both_ways, ["a", "b"], "left_anti").checkpoint(), texts, shingle_words, percent)).checkpoint()
