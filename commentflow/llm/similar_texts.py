@@ -248,8 +248,8 @@ def group_similar(docs: DataFrame, percent: int = PERCENT, shingle_words: int =
     # The lists: tokens that several different sets have.
     level = _frequencies(read.where("slice is not null").select("slice", "counts"))
     entries = stored(_entries(texts, level, bound, shingle_words, percent), "entries")
-    shared = entries.groupBy("token").agg(F.count(F.lit(1)).alias("k")).where("k > 1").select("token").checkpoint()
-    lists = stored(entries.join(broadcast_if_small(shared, BROADCAST_ROWS), "token"), "lists")
+    shared = entries.groupBy("token").agg(F.count(F.lit(1)).alias("k")).where("k > 1").checkpoint()
+    lists = stored(entries.join(broadcast_if_small(shared.select("token"), BROADCAST_ROWS), "token"), "lists")
 
     def pairs(frame: DataFrame) -> DataFrame:
         alike = F.least("na", "nb") * 100 >= F.greatest("na", "nb") * percent
@@ -261,27 +261,24 @@ def group_similar(docs: DataFrame, percent: int = PERCENT, shingle_words: int =
         of_list = rows.groupBy("token", "root").agg(F.count(F.lit(1)).alias("k")).groupBy("token").agg((F.sum(k) * F.sum(k) - F.sum(k * k)).alias("pairs"))
         return (of_list.agg(F.sum("pairs")).first()[0] or 0) // 2
 
-    def labelled(links: DataFrame | None) -> DataFrame:
+    def labelled(groups: DataFrame) -> DataFrame:
         """The lists with each member's group so far, without lists that lie in one group."""
-        if links is None:
-            return lists.withColumn("root", F.col("set_id"))
-        groups = connected_components(links).select(F.col("node").alias("set_id"), "root")
         rows = lists.join(broadcast_if_small(groups, BROADCAST_ROWS), "set_id", "left").withColumn("root", F.coalesce("root", "set_id"))
         apart = rows.groupBy("token").agg(F.min("root").alias("x"), F.max("root").alias("y")).where("x < y").select("token").checkpoint()
         return rows.join(broadcast_if_small(apart, BROADCAST_ROWS), "token", "left_semi")
 
+    def grouped(links: DataFrame, groups: DataFrame | None) -> DataFrame:
+        """``set_id, root`` of all linked sets, from the groups so far and further links."""
+        both = links if groups is None else links.unionByName(groups.select(F.col("set_id").alias("a"), F.col("root").alias("b")))
+        return connected_components(both).select(F.col("node").alias("set_id"), "root")
+
     # In each round a list has one pivot, and a member is compared with the first pivot of all its lists.
     # The first pivots are the most usual sets, which most edited copies are linked to; later ones are random.
-    links = done = None
-    n_entries, n_before = lists.count(), n_across(labelled(None))
+    links = done = groups = None
+    rows = lists.withColumn("root", F.col("set_id"))
+    k = F.col("k")
+    n_entries, n_before = (x or 0 for x in shared.agg(F.sum(k), F.sum(k * (k - 1) / 2)).first())
     for turn in range(PIVOT_ROUNDS):
-        rows = labelled(links)
-        if turn:
-            n_pairs = n_across(rows)
-            log.info("after round %d, %d list entries give %d pairs", turn, n_entries, n_pairs)
-            if n_pairs <= PAIRS_PER_ENTRY * n_entries or 2 * n_pairs > n_before:
-                break
-            n_before = n_pairs
         order = F.struct((F.lit(0) if turn else -F.col("usual")).alias("rank"), F.xxhash64("set_id", F.lit(turn)).alias("hash"))
         pivots = rows.groupBy("token").agg(F.min(F.struct(order.alias("o"), F.col("set_id").alias("b"), F.col("n").alias("nb"), F.col("root").alias("rb"))).alias("p"))
         met = rows.select("token", F.col("set_id").alias("a"), F.col("n").alias("na"), "root").join(pivots, "token").where("root != p.rb")
@@ -291,18 +288,22 @@ def group_similar(docs: DataFrame, percent: int = PERCENT, shingle_words: int =
         found = _linked(near, texts, shingle_words, percent).checkpoint()
         links = found if links is None else links.unionByName(found)
         done = near if done is None else done.unionByName(near)
-        if found.isEmpty():
+        groups = grouped(found, groups)
+        rows = labelled(groups)
+        n_pairs = n_across(rows)
+        log.info("after round %d, %d list entries give %d pairs", turn + 1, n_entries, n_pairs)
+        if n_pairs <= PAIRS_PER_ENTRY * n_entries or 2 * n_pairs > n_before:
             break
+        n_before = n_pairs
 
     # Then all members of groups that are still apart.
-    left = labelled(links).join(broadcast_if_small(texts.select("set_id", "parity"), BROADCAST_ROWS), "set_id")
+    left = rows.join(broadcast_if_small(texts.select("set_id", "parity"), BROADCAST_ROWS), "set_id")
     right = left.select("token", F.col("set_id").alias("b"), F.col("n").alias("nb"), F.col("root").alias("rb"), F.col("place").alias("ib"), F.col("parity").alias("pb"))
     left = left.select("token", F.col("set_id").alias("a"), F.col("n").alias("na"), "root", F.col("place").alias("ia"), F.col("parity").alias("pa"))
     across = left.join(right, "token").where((F.col("root") < F.col("rb")) & _may_link(percent))
     both_ways = done.unionByName(done.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    links = links.unionByName(_linked(pairs(across).join(both_ways, ["a", "b"], "left_anti").checkpoint(), texts, shingle_words, percent)).checkpoint()
-
-    groups = connected_components(links).select(F.col("node").alias("set_id"), "root")
+    found = _linked(pairs(across).join(both_ways, ["a", "b"], "left_anti").checkpoint(), texts, shingle_words, percent).checkpoint()
+    links, groups = links.unionByName(found), grouped(found, groups)
     once = links.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
     degree = once.select(F.explode(F.array("a", "b")).alias("set_id")).groupBy("set_id").agg(F.count(F.lit(1)).alias("n_links"))
     of_set = full.groupBy("set_id").agg(F.min("doc_id").alias("own")).join(groups, "set_id", "left").withColumn("root", F.coalesce("root", "set_id"))
