@@ -34,8 +34,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables.
 
     Taken from ``spark.checkpoint.dir`` (or the context's checkpoint folder).
-    Only when neither is set, as in a local test run, a fresh local folder is
-    made and registered as the checkpoint folder.
+    Only in local mode, where neither has to be set, a fresh local folder is
+    made and registered as the checkpoint folder; a cluster can't share one.
     """
     sc = spark.sparkContext
     configured = sc.getConf().get("spark.checkpoint.dir", None)
@@ -44,6 +44,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     current = sc.getCheckpointDir()
     if current:
         return current.rstrip("/")
+    if sc.master.split("[")[0] != "local":
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     sc.setCheckpointDir(tempfile.mkdtemp(prefix="run-"))
     return sc.getCheckpointDir().rstrip("/")
 
