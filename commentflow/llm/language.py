@@ -23,6 +23,7 @@ DICTIONARY_BYTES = 400_000  # per language
 PIECE_CHARS = 1000  # taken from each sampled text
 LEVEL, FINE_LEVEL = 9, 13  # the fine level decides what the first leaves close
 CLOSE_BYTES = 4
+MIN_LEAD = 0.03  # held-out labelled texts lead by more, unless they are too short to tell; texts in other languages rarely do
 _NO_LETTERS = re.compile(r"[\W\d_]+")
 
 PREDICTED = "lang_pred string, score double, accepted boolean"
@@ -71,12 +72,12 @@ class Compressors:
         return [len(c.compress(data)) for c in self.all]
 
 
-def predict_languages(docs: DataFrame, dictionaries: dict[str, bytes], min_margin: int = 1) -> DataFrame:
+def predict_languages(docs: DataFrame, dictionaries: dict[str, bytes], min_lead: float = MIN_LEAD) -> DataFrame:
     """All columns of ``docs`` with ``lang_pred``, ``score`` and ``accepted`` (replacing such columns).
 
     ``score`` is the share by which the best size undercuts the second; with a
     single language it is 1. ``accepted`` is false where that lead is under
-    ``min_margin`` bytes. Null texts and texts without a letter are ``und``,
+    ``min_lead``, as it is for most texts in a language without a dictionary. Null texts and texts without a letter are ``und``,
     score 0 and not accepted, as is everything when no dictionary was trained.
     Ties go to the first language in alphabetical order.
     """
@@ -99,7 +100,8 @@ def predict_languages(docs: DataFrame, dictionaries: dict[str, bytes], min_margi
             if second - best < CLOSE_BYTES:
                 sizes = fine.sizes(data)
                 best, second = sorted(sizes)[:2]
-            return langs[sizes.index(best)], 1 - best / second, second - best >= min_margin
+            lead = 1 - best / second
+            return langs[sizes.index(best)], lead, best < second and lead >= min_lead
 
         for batch in batches:
             found = [one(x.as_py()) for x in batch.column(at)]

@@ -1,5 +1,7 @@
 import os
+import random
 from collections import Counter
+from string import ascii_lowercase
 
 from pyspark.sql import functions as F
 
@@ -14,6 +16,18 @@ def test_held_out_accuracy(spark, medium):
     assert sum(not r["accepted"] for r in rows) < 0.02 * len(rows)
 
 
+def test_languages_not_learned(spark, medium, make_docs):
+    """Vietnamese reviews, ten to a text, and words of random letters made up for the test."""
+    docs = spark.read.parquet(os.path.join(medium, "documents.parquet"))
+    reviews = spark.read.parquet(os.path.join(medium, "review_files.parquet")).orderBy("path").limit(1000).collect()
+    contents = [r["content"].decode("utf-8", "replace") for r in reviews]
+    vietnamese = [" ".join(contents[i : i + 10]) for i in range(0, 1000, 10)]
+    rng = random.Random(1)
+    noise = [" ".join("".join(rng.choices(ascii_lowercase, k=rng.randint(2, 9))) for _ in range(200)) for _ in range(100)]
+    got = predict_languages(make_docs(vietnamese + noise), train_dictionaries(docs)).where("accepted").collect()
+    assert len(got) <= 4
+
+
 def test_odd_texts(spark, small, make_docs):
     docs = spark.read.parquet(os.path.join(small, "documents.parquet"))
     dictionaries = train_dictionaries(docs)
