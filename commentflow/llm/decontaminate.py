@@ -22,8 +22,9 @@ from commentflow.sources.tables import read_table
 WINDOW_WORDS = 10
 SHINGLE_WORDS = 3
 BROADCAST_ROWS = 500_000  # larger benchmarks are joined by shuffling
-# What separates words: ASCII characters that are neither letters nor digits.
-BREAKS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+# ASCII characters that are neither letters nor digits separate words.
+BREAKS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 
 
 def word_hashes(text: Column) -> Column:
@@ -104,10 +105,11 @@ def find_overlaps(
     )
 
     # A window is held where all its shingles follow each other in the text as in the item.
-    places = found.join(broadcast_if_small(shingles.select("item", "item_id", "n", "size", "at", "h"), broadcast_rows), ["size", "h"])
+    items = broadcast_if_small(shingles.select("item", "item_id", "n", "size", "at", "h"), broadcast_rows)
     runs = (
-        places.select("key", "item", "item_id", "n", "size", "at", shift)
-        .join(candidates, ["key", "item", "shift"], "left_semi")
+        candidates.join(items, "item")
+        .withColumn("pos", F.col("shift") + F.col("at"))
+        .join(found, ["key", "size", "h", "pos"], "left_semi")
         .groupBy("key", "item", "item_id", "n", "size", "shift")
         .agg(F.sort_array(F.collect_set("at")).alias("ats"))
     )
@@ -143,7 +145,7 @@ def contamination(docs: DataFrame, benchmark: DataFrame, **options) -> DataFrame
     rows = docs.select(
         "doc_id",
         text_key(F.col("text")).alias("key"),
-        F.coalesce(F.regexp_count("text", F.lit(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")), F.lit(0)).cast("bigint").alias("n_words"),
+        F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("bigint").alias("n_words"),
     )
     return rows.join(hits, "key", "left").select(
         "doc_id",
@@ -166,6 +168,6 @@ def contamination_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
     """``docs`` without the rows whose text holds a window of some benchmark item; null texts stay."""
-    found = find_overlaps(docs, benchmark, **options).select(F.col("key").alias("_key")).distinct().checkpoint()
-    rows = docs.withColumn("_text_key", text_key(F.coalesce("text", F.lit(""))))
-    return rows.join(broadcast_if_small(found, BROADCAST_ROWS), F.col("_text_key") == F.col("_key"), "left_anti").select(docs.columns)
+    found = find_overlaps(docs, benchmark, **options).select("key").distinct().checkpoint()
+    rows = docs.select(F.struct("*").alias("doc"), text_key(F.coalesce("text", F.lit(""))).alias("key"))
+    return rows.join(broadcast_if_small(found, BROADCAST_ROWS), "key", "left_anti").select("doc.*")

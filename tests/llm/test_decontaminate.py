@@ -1,7 +1,7 @@
 import random
 import re
 
-from commentflow.llm.decontaminate import contamination
+from commentflow.llm.decontaminate import contamination, drop_contaminated
 
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 
@@ -34,6 +34,8 @@ def test_equals_a_plain_search(spark, make_docs):
     items += [(3, items[3][1]), (4, None), (None, some(12)), (99, "..."), (10, "Mill"), (2, some(12)), (50, "the the the the the the the the the the the the")]
     texts = [some(rng.randint(0, 60)) for _ in range(30)]
     texts += [some(8) + " - " + (t or "") + "; " + some(3) for _, t in items] + [None, "", "!!", "the " * 400, some(5000)]
+    mixed = lambda t: t and "".join(rng.choice((c, c.upper())) if c.isascii() else c for c in t)
+    texts, items = [mixed(t) for t in texts], [(i, mixed(t)) for i, t in items]
     bench = spark.createDataFrame(items, "item_id bigint, text string")
     got = {r["doc_id"]: (r["n_words"], r["n_hit"], r["item_ids"], r["contaminated"]) for r in contamination(make_docs(texts), bench).collect()}
     assert got == plain(texts, items)
@@ -53,3 +55,17 @@ def test_empty_tables(spark, make_docs):
     rows = contamination(make_docs(["a b"]), bench).collect()
     assert [(r["n_words"], r["contaminated"]) for r in rows] == [(2, False)]
     assert contamination(make_docs(["a"]).where("false"), bench).count() == 0
+
+
+def test_capitals_do_not_split_words(spark, make_docs):
+    bench = spark.createDataFrame([(1, "The old mill")], "item_id bigint, text string")
+    rows = contamination(make_docs(["The USA won. I saw McDonald", "see THE OLD mILL"]), bench).orderBy("doc_id").collect()
+    assert [(r["n_words"], r["n_hit"]) for r in rows] == [(6, 0), (4, 3)]
+
+
+def test_dropping_keeps_other_columns_as_they_are(spark, make_docs):
+    bench = spark.createDataFrame([(1, "The old mill")], "item_id bigint, text string")
+    docs = make_docs(["the old mill", None, "a new mill"]).selectExpr("*", "doc_id AS key", "'x' AS _text_key")
+    kept = drop_contaminated(docs, bench)
+    assert kept.columns == docs.columns
+    assert sorted(r["key"] for r in kept.collect()) == [1, 2]
