@@ -33,8 +33,8 @@ BETWEEN_WORDS = re.compile(rf"(?<=[^\s{SPACE}]) (?=\S)")
 UNEVEN = re.compile(rf"[\s{SPACE}] | (?=\s)|\A | \Z")  # spaces that may not stand between two words
 CHUNK_CHARS = 1 << 16
 FRAGMENTS = 8  # joined at once
-GROUP_CHARS = 1_000_000
-CACHED_WORDS = 300_000
+GROUP_CHARS = 500_000
+CACHED_WORDS = 200_000
 BROADCAST_ROWS = 1_000_000
 
 ALIGNED = "n_a bigint, n_b bigint, n_groups bigint, groups string, pairs array<bigint>, times array<bigint>, lossless boolean"
@@ -233,14 +233,14 @@ def _align_long(texts: DataFrame, byte_file: str, piece_file: str, chunk_chars:
 
     def join(table: pa.Table) -> pa.Table:
         parts = sorted(table.to_pylist(), key=lambda x: x["at"])
-        joined = {**join_fragments(parts, word_aligner(byte_file, piece_file)), "key": parts[0]["key"], "at": parts[0]["at"] // FRAGMENTS}
-        return pa.Table.from_batches([one_row(fragment, joined)])
+        joined = join_fragments(parts, word_aligner(byte_file, piece_file))
+        return pa.Table.from_batches([one_row(fragment, {**joined, "key": parts[0]["key"], "at": parts[0]["at"] // FRAGMENTS})])
 
-    def close(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def close(table: pa.Table) -> pa.Table:
         aligner = word_aligner(byte_file, piece_file)
-        for batch in batches:
-            for row in batch.to_pylist():
-                yield one_row({"key": pa.binary(), **aligned}, {"key": row["key"], **close_fragment(row, aligner)})
+        parts = sorted(table.to_pylist(), key=lambda x: x["at"])
+        whole = close_fragment(join_fragments(parts, aligner), aligner)
+        return pa.Table.from_batches([one_row({"key": pa.binary(), **aligned}, {**whole, "key": parts[0]["key"]})])
 
     n_chunks = F.ceil(F.length("text") / chunk_chars)
     chunk = lambda i: F.substring("text", i * chunk_chars + 1, F.lit(chunk_chars))
@@ -248,10 +248,10 @@ def _align_long(texts: DataFrame, byte_file: str, piece_file: str, chunk_chars:
     # Dropping the copies of a text also deals its chunks out.
     fragments = chunks.select("key", F.col("at").cast("bigint").alias("at"), "chunk").dropDuplicates(["key", "at"]).mapInArrow(cut, FRAGMENT)
     left = -(-longest // chunk_chars)
-    while left > 1:
+    while left > FRAGMENTS:
         fragments = fragments.groupBy("key", F.floor(F.col("at") / FRAGMENTS).alias("next")).applyInArrow(join, FRAGMENT)
         left = -(-left // FRAGMENTS)
-    return fragments.mapInArrow(close, f"key binary, {ALIGNED}")
+    return fragments.groupBy("key").applyInArrow(close, f"key binary, {ALIGNED}")
 
 
 def align_tokens(docs: DataFrame, byte_file: str, piece_file: str, chunk_chars: int = CHUNK_CHARS) -> DataFrame:
