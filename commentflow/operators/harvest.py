@@ -84,12 +84,17 @@ def harvest_blocks(threads: DataFrame, thread_pages: DataFrame) -> DataFrame:
     return html_comments(used_fetches(threads, thread_pages))
 
 
+def page_comments(pages: DataFrame, keep_extra: str = "") -> DataFrame:
+    """Cleaned comment messages of the kept blocks of each page: ``pos, comment, value`` in place of ``html``."""
+    kept = kept_blocks(html_comments(pages.where(F.col("html").isNotNull())))
+    cleaned = kept.withColumn("comment", clean_text(F.col("text"), keep_extra)).drop("text", "in_quote")
+    return cleaned.withColumn("value", message_encode("comment"))
+
+
 def harvest_comments(threads: DataFrame, thread_pages: DataFrame, keep_extra: str = "") -> DataFrame:
-    """Cleaned comment messages of kept blocks: ``thread_id, page_num, pos, comment, value``."""
-    kept = kept_blocks(harvest_blocks(threads, thread_pages))
-    return kept.select(
-        *PAGE_KEY, "pos", clean_text(F.col("text"), keep_extra).alias("comment")
-    ).withColumn("value", message_encode("comment"))
+    """Cleaned comment messages of the pages used by the harvest: ``thread_id, page_num, pos, comment, value``."""
+    pages = used_fetches(threads, thread_pages).select(*PAGE_KEY, "html")
+    return page_comments(pages, keep_extra)
 
 
 def harvest_funnel(threads: DataFrame, thread_pages: DataFrame) -> DataFrame:

@@ -9,16 +9,20 @@ from __future__ import annotations
 
 import logging
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from commentflow.operators import corpus, harvest
 from commentflow.operators.scoring import with_envelope
+from commentflow.sources.folders import read_folders
 from commentflow.sources.tables import RECORD_KEY, TOPIC_SCHEMA
 
 log = logging.getLogger(__name__)
 
+REPORTED_ERRORS = 20  # kinds of failure named in the log, the most frequent ones
+
 # Producer settings: request timeout 60 s, linger 1 s, batch 16 KiB.
 PRODUCER_OPTIONS = {
     "kafka.request.timeout.ms": "60000",
@@ -61,9 +65,9 @@ def read_csv_snapshot(spark: SparkSession, path: str, column: str = "comment") -
 class FileTopic:
     """A topic kept as a folder of Parquet files in the topic record schema.
 
-    Each publish appends files whose offsets continue after the current end of
-    each topic partition. ``records_per_file`` bounds the
-    records in one file, which with ``maxFilesPerTrigger`` bounds a stream batch.
+    Each publish adds a folder of files. Records have no offsets, as no broker
+    deals them out. ``records_per_file`` bounds the records in one file, which
+    with ``maxFilesPerTrigger`` bounds a stream batch.
     """
 
     def __init__(self, path: str, name: str = "comment-intake", records_per_file: int | None = None):
@@ -72,52 +76,42 @@ class FileTopic:
         self.records_per_file = records_per_file
 
     def read(self, spark: SparkSession) -> DataFrame:
-        return spark.read.schema(TOPIC_SCHEMA).parquet(self.path)
+        return spark.read.schema(TOPIC_SCHEMA).option("recursiveFileLookup", "true").parquet(self.path)
 
     def stream(self, spark: SparkSession, max_files_per_trigger: int | None = None) -> DataFrame:
-        r = spark.readStream.schema(TOPIC_SCHEMA)
+        r = spark.readStream.schema(TOPIC_SCHEMA).option("recursiveFileLookup", "true")
         if max_files_per_trigger:
             r = r.option("maxFilesPerTrigger", str(max_files_per_trigger))
         return r.parquet(self.path)
 
-    def _end_offsets(self, spark: SparkSession) -> dict[int, int]:
-        """Last offset of each topic partition (one row per partition)."""
-        try:
-            rows = self.read(spark).groupBy("partition_id").agg(F.max("msg_offset").alias("m")).collect()
-        except Exception:
-            return {}
-        return {int(r["partition_id"]): int(r["m"]) for r in rows}
-
-    def publish(self, values: DataFrame, key_col: str | None = None) -> None:
-        """Append one record per row of ``values`` (a ``value`` binary column), keyless by default.
+    def publish(self, values: DataFrame, key_col: str | None = None, batch: int | None = None) -> None:
+        """Add one record per row of ``values`` (a ``value`` binary column), keyless by default.
 
-        Each Spark partition of ``values`` appends to the topic partition with
-        its index, at offsets continuing after that partition's end, so no
-        task sees more than its own rows.
+        Publishing the same ``batch`` again, as a retried stream batch does,
+        replaces its records instead of adding them twice.
         """
-        spark = values.sparkSession
-        ends = self._end_offsets(spark)
-        part = F.spark_partition_id()
-        within = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))
-        if ends:
-            starts = F.create_map(*[x for p, m in sorted(ends.items()) for x in (F.lit(p), F.lit(m + 1))])
-            start = F.coalesce(F.element_at(starts, part), F.lit(0))
-        else:
-            start = F.lit(0)
         key = F.col(key_col).cast("binary") if key_col else F.lit(None).cast("binary")
-        recs = values.select(
+        records = values.select(
             F.lit(self.name).alias("topic"),
-            part.alias("partition_id"),
-            (start + within).cast("bigint").alias("msg_offset"),
+            F.lit(None).cast("int").alias("partition_id"),
+            F.lit(None).cast("bigint").alias("msg_offset"),
             F.current_timestamp().alias("msg_time"),
             F.lit(1).alias("time_type"),
             key.alias("msg_key"),
             F.col("value").cast("binary").alias("msg_value"),
         )
-        w = recs.write.mode("append")
+        w = records.write.mode("errorifexists" if batch is None else "overwrite")
         if self.records_per_file:
             w = w.option("maxRecordsPerFile", str(self.records_per_file))
-        w.parquet(self.path)
+        w.parquet(f"{self.path}/" + (f"publish-{uuid.uuid4().hex}" if batch is None else f"batch-{batch}"))
+
+
+class ConsoleTopic:
+    """Prints messages on standard output instead of sending them, one partition at a time."""
+
+    def publish(self, values: DataFrame, key_col: str | None = None, batch: int | None = None) -> None:
+        for row in values.select(F.col("value").cast("string").alias("value")).toLocalIterator():
+            print(row["value"])
 
 
 class KafkaTopic:
@@ -133,7 +127,8 @@ class KafkaTopic:
         self.name = name
         self.options = dict(options or {})
 
-    def publish(self, values: DataFrame, key_col: str | None = None) -> None:
+    def publish(self, values: DataFrame, key_col: str | None = None, batch: int | None = None) -> None:
+        """Send one message per row; a retried ``batch`` is sent again, as brokers can't take messages back."""
         cols = [F.col("value").cast("binary").alias("value")]
         if key_col:
             cols.append(F.col(key_col).cast("binary").alias("key"))
@@ -175,90 +170,39 @@ def kafka_to_topic_schema(df: DataFrame) -> DataFrame:
 # -- keyed stores -------------------------------------------------------------------
 
 
-class VersionedTable:
-    """A keyed table kept as immutable snapshot versions ``<path>/v=<n>``.
+class KeyedTable:
+    """A keyed table kept as one Parquet folder per batch; a key's row is that of its latest batch.
 
-    ``merge(rows, version)`` writes version ``n`` from the latest version below
-    ``n``: rows of that version whose key is not in ``rows``, plus ``rows``
-    (one per key). Writing a version again, as a retried stream batch does,
-    yields the same snapshot, and replaying a batch leaves the table unchanged.
+    Writing a batch again, as a retried stream batch does, replaces it, and no
+    batch rewrites what others hold.
     """
 
     def __init__(self, path: str, key: list[str]):
         self.path = path.rstrip("/")
         self.key = key
 
-    def _versions(self, spark: SparkSession) -> list[int]:
-        jvm = spark._jvm
-        hpath = jvm.org.apache.hadoop.fs.Path(self.path)
-        fs = hpath.getFileSystem(spark._jsc.hadoopConfiguration())
-        if not fs.exists(hpath):
-            return []
-        out = []
-        for st in fs.listStatus(hpath):
-            name = st.getPath().getName()
-            if st.isDirectory() and name.startswith("v=") and fs.exists(
-                jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")
-            ):
-                out.append(int(name[2:]))
-        return sorted(out)
-
-    def read(self, spark: SparkSession, version: int | None = None) -> DataFrame | None:
-        vs = self._versions(spark)
-        if version is not None:
-            vs = [v for v in vs if v <= version]
-        if not vs:
-            return None
-        return spark.read.parquet(f"{self.path}/v={vs[-1]}")
-
-    def merge(self, rows: DataFrame, version: int | None = None) -> int:
-        spark = rows.sparkSession
-        vs = self._versions(spark)
-        if version is None:
-            version = (vs[-1] + 1) if vs else 0
-        below = [v for v in vs if v < version]
-        batch = rows.dropDuplicates(self.key)
-        if below:
-            cur = spark.read.parquet(f"{self.path}/v={below[-1]}")
-            merged = cur.join(batch.select(*self.key), _null_safe_keys(cur, batch, self.key), "left_anti")
-            merged = merged.unionByName(batch)
-        else:
-            merged = batch
-        merged.write.mode("overwrite").parquet(f"{self.path}/v={version}")
-        return version
-
-
-def _null_safe_keys(left: DataFrame, right: DataFrame, key: list[str]):
-    cond = None
-    for k in key:
-        c = left[k].eqNullSafe(right[k])
-        cond = c if cond is None else cond & c
-    return cond
+    def write(self, rows: DataFrame, batch: int) -> None:
+        rows.dropDuplicates(self.key).write.mode("overwrite").parquet(f"{self.path}/batch={batch}")
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        rows = spark.read.parquet(self.path)
+        values = [c for c in rows.columns if c not in [*self.key, "batch"]]
+        latest = rows.groupBy(*self.key).agg(F.max_by(F.struct(*values), F.col("batch")).alias("_row"))
+        return latest.select(*self.key, *[F.col(f"_row.{c}").alias(c) for c in values])
 
 
 class PageStore:
-    """Latest fetch of each page URL, with its fetch count; an older fetch never replaces a newer one."""
+    """Every fetch of thread pages, added batch by batch; adding the same fetches again changes nothing."""
 
     def __init__(self, path: str):
-        self.table = VersionedTable(path, ["url"])
-
-    def merge(self, fetches: DataFrame) -> None:
-        spark = fetches.sparkSession
-        new = harvest.latest_page_fetch(fetches)
-        cur = self.table.read(spark)
-        if cur is not None:
-            new = harvest.latest_fetch(cur.drop("n_fetches").unionByName(new.drop("n_fetches")), ["url"]).drop(
-                "n_fetches"
-            ).join(
-                cur.select("url", F.col("n_fetches").alias("_a")).unionByName(
-                    new.select("url", F.col("n_fetches").alias("_a"))
-                ).groupBy("url").agg(F.sum("_a").alias("n_fetches")),
-                "url",
-            )
-        self.table.merge(new.select("url", "thread_id", "page_num", "fetched_at", "status", "html", "n_fetches"))
+        self.path = path.rstrip("/")
+
+    def add(self, fetches: DataFrame) -> None:
+        fetches.write.mode("append").parquet(self.path)
 
     def read(self, spark: SparkSession) -> DataFrame:
-        return self.table.read(spark)
+        """The latest fetch of each URL, and how many there were."""
+        return harvest.latest_page_fetch(spark.read.parquet(self.path).dropDuplicates(["url", "fetched_at"]))
 
 
 # -- quarantine and publishing --------------------------------------------------------
@@ -298,9 +242,47 @@ def publish_corpus(
         return rows
     if quarantine_path:
         corpus.corpus_quarantine(files, root).write.mode("overwrite").parquet(quarantine_path)
-    staged = f"{csv_path.rstrip('/')}-rows-{uuid.uuid4().hex[:8]}"
-    rows.write.mode("overwrite").parquet(staged)
-    kept = files.sparkSession.read.parquet(staged)
+    kept = store_and_publish(rows, f"{csv_path.rstrip('/')}-rows-{uuid.uuid4().hex[:8]}", topic)
     write_csv_snapshot(kept, csv_path)
+    return kept
+
+
+def load_corpus_folders(spark: SparkSession, root: str, classes: list[str], folder: str) -> DataFrame:
+    """Load the labelled corpus from class folders of text files: ``label, file_name, text``.
+
+    The files are stored as one table in ``folder`` first, so that many small
+    files are opened once. Missing class folders are reported and skipped;
+    files that are not valid UTF-8 go to ``folder/quarantine`` with their paths.
+    """
+    read_folders(spark, root, classes, corpus.SUFFIX).write.parquet(f"{folder}/files")
+    files = spark.read.parquet(f"{folder}/files")
+    corpus.corpus_quarantine(files, root, classes).write.parquet(f"{folder}/quarantine")
+    return corpus.scan_corpus(files, root, classes).select("label", "file_name", "text")
+
+
+def store_and_publish(rows: DataFrame, path: str, topic) -> DataFrame:
+    """Store ``rows`` at ``path``, send the ``value`` of each to ``topic``, and return what was stored."""
+    rows.write.parquet(path)
+    kept = rows.sparkSession.read.parquet(path)
     topic.publish(kept.select("value"))
     return kept
+
+
+def harvest_and_publish(threads: DataFrame, fetch: Callable[[DataFrame], DataFrame], folder: str, topic) -> DataFrame:
+    """Fetch the pages of listed threads, take the comments from them and send these to ``topic``.
+
+    ``fetch`` gets a table of distinct ``url`` and returns ``url, fetched_at,
+    status, html, error`` for each (``sources.web``). All answers are stored in
+    ``folder`` before any page is parsed, so parsing again fetches nothing. A
+    page that failed has no comments and stops nothing; failures are reported.
+    Returns ``thread_id, page_num, pos, comment, value``; threads that share a
+    page have rows of their own.
+    """
+    urls = harvest.page_urls(threads).select("thread_id", "page_num", "url")
+    fetch(urls.select("url").distinct()).write.parquet(f"{folder}/pages")
+    pages = threads.sparkSession.read.parquet(f"{folder}/pages")
+    for row in pages.where(F.col("error").isNotNull()).groupBy("error").count().orderBy(F.desc("count")).limit(REPORTED_ERRORS).collect():
+        log.warning("%d pages failed: %s", row["count"], row["error"])
+    comments = harvest.page_comments(pages.select("url", "html"))
+    rows = urls.join(comments, "url").select("thread_id", "page_num", "pos", "comment", "value")
+    return store_and_publish(rows, f"{folder}/messages", topic)

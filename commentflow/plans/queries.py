@@ -32,7 +32,7 @@ from commentflow.plans import jobs
 from commentflow.session import work_dir
 from commentflow.sources import tables
 from commentflow.sources.tables import RECORD_KEY
-from commentflow.sources.web import fetch_pages
+from commentflow.sources.web import fetch_pages, fetch_recorded
 
 # -- intake records -------------------------------------------------------------
 
@@ -380,12 +380,27 @@ def max_length(spark: SparkSession, tables_dir: str) -> DataFrame:
     return b.where(F.col("n_chars") <= harvest.MAX_CHARS).drop("in_quote")
 
 
-def harvest_comments(spark: SparkSession, tables_dir: str) -> DataFrame:
+def _harvested(spark, tables_dir) -> DataFrame:
     return harvest.harvest_comments(_threads(spark, tables_dir), _pages(spark, tables_dir))
 
 
+def harvest_comments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Take the comments from the stored thread pages and send each to a topic."""
+    out = work_dir(spark, "harvest")
+    return jobs.store_and_publish(_harvested(spark, tables_dir), f"{out}/messages", jobs.FileTopic(f"{out}/topic"))
+
+
+def harvest_and_publish(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run the whole harvest on recorded responses: fetch the listed pages, store them, and send their comments."""
+    out = work_dir(spark, "harvest")
+    responses = tables.read_table(spark, tables_dir, "recorded_responses")
+    return jobs.harvest_and_publish(
+        _threads(spark, tables_dir), lambda urls: fetch_recorded(urls, responses), out, jobs.FileTopic(f"{out}/topic")
+    )
+
+
 def harvest_and_score(spark: SparkSession, tables_dir: str) -> DataFrame:
-    h = harvest_comments(spark, tables_dir)
+    h = _harvested(spark, tables_dir)
     scored = with_scores(with_envelope(h.withColumnRenamed("value", "msg_value")))
     return scored.select("thread_id", "page_num", "pos", "comment", "prediction", "p1", "error")
 
@@ -395,9 +410,9 @@ def harvest_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def latest_page_fetch(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Merge all fetches into a keyed page store and read the store back."""
+    """Add all fetches to a page store and read the latest of each page back."""
     store = jobs.PageStore(work_dir(spark, "pages"))
-    store.merge(_pages(spark, tables_dir))
+    store.add(_pages(spark, tables_dir))
     return store.read(spark)
 
 

@@ -4,8 +4,7 @@ Every job takes a streaming DataFrame (from ``FileTopic.stream`` or
 ``KafkaTopic.stream``), a caller-given checkpoint location and a sink location,
 and returns the started ``StreamingQuery``. Sinks are exactly-once: file sinks
 commit through their metadata log, and ``foreachBatch`` sinks overwrite a
-folder or table version named by the batch id, so a retried batch rewrites the
-same output. Replays are removed with ``dropDuplicatesWithinWatermark`` on the
+folder named by the batch id, so a retried batch rewrites the same output. Replays are removed with ``dropDuplicatesWithinWatermark`` on the
 record key, whose state is bounded by the time since a record was first read.
 """
 
@@ -19,7 +18,7 @@ from commentflow.functions.scoring import DEFAULT_THRESHOLD
 from commentflow.operators import corpus
 from commentflow.operators.analytics import normalized_comment, source_of
 from commentflow.operators.scoring import SCORE_COLUMNS, with_envelope, with_scores
-from commentflow.plans.jobs import VersionedTable
+from commentflow.plans.jobs import KeyedTable
 from commentflow.sources.tables import RECORD_KEY
 
 # How long a record's key is remembered after the record was first read. A replay
@@ -121,14 +120,13 @@ def run_tagged(stream: DataFrame, path: str, checkpoint: str, run: int, trigger:
     return write_files(tagged, path, checkpoint, "json", trigger)
 
 
-def upsert_into(table: VersionedTable, columns: list[str] | None = None):
-    """A ``foreachBatch`` function merging each batch into ``table`` as version ``batch_id``."""
+def upsert_into(table: KeyedTable, columns: list[str] | None = None):
+    """A ``foreachBatch`` function that writes each batch into ``table``."""
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.select(*columns) if columns else batch
-        table.merge(rows, version=batch_id)
+    def write(batch: DataFrame, batch_id: int) -> None:
+        table.write(batch.select(*columns) if columns else batch, batch_id)
 
-    return merge
+    return write
 
 
 def score_upsert(stream: DataFrame, table_path: str, checkpoint: str, backend=None,
@@ -139,7 +137,7 @@ def score_upsert(stream: DataFrame, table_path: str, checkpoint: str, backend=No
     deterministic model a repeated batch leaves the table unchanged.
     """
     scored = score_records(stream, backend).select(*SCORE_COLUMNS)
-    table = VersionedTable(table_path, RECORD_KEY)
+    table = KeyedTable(table_path, RECORD_KEY)
     w = scored.writeStream.foreachBatch(upsert_into(table)).option("checkpointLocation", checkpoint)
     return _trigger(w, trigger).start()
 
@@ -163,19 +161,23 @@ def window_counts(stream: DataFrame, table_path: str, checkpoint: str, window: s
         )
         .select("topic", F.col("window.start").alias("window_start"), "n_records", "n_errors", "n_positive")
     )
-    table = VersionedTable(table_path, ["topic", "window_start"])
+    table = KeyedTable(table_path, ["topic", "window_start"])
     w = counts.writeStream.outputMode("update").foreachBatch(upsert_into(table)).option("checkpointLocation", checkpoint)
     return _trigger(w, trigger).start()
 
 
 def closed_window_counts(stream: DataFrame, path: str, checkpoint: str, window: str = "10 minutes",
                          watermark: str = "10 minutes", trigger: dict | None = None) -> StreamingQuery:
-    """Window counts emitted once, when the watermark closes each window; later records are dropped."""
+    """Window counts emitted once, when the watermark closes each window; later records are dropped.
+
+    Replays have the time of their record, so one that comes after the record
+    was forgotten is late itself and counts nowhere.
+    """
     use_rocksdb_state(stream.sparkSession)
-    env = with_envelope(stream.select(*RECORD_KEY, "msg_time", "msg_value"))
+    once = stream.withWatermark("msg_time", watermark).dropDuplicatesWithinWatermark(RECORD_KEY)
+    env = with_envelope(once.select(*RECORD_KEY, "msg_time", "msg_value"))
     counts = (
-        env.withWatermark("msg_time", watermark)
-        .groupBy("topic", F.window("msg_time", window))
+        env.groupBy("topic", F.window("msg_time", window))
         .agg(F.count(F.lit(1)).alias("n_records"), F.count_if(F.col("error").isNotNull()).alias("n_errors"))
         .select("topic", F.col("window.start").alias("window_start"),
                 F.col("window.end").alias("window_end"), "n_records", "n_errors")
@@ -200,7 +202,7 @@ def source_sentiment(stream: DataFrame, table_path: str, checkpoint: str, backen
         F.when(F.col("n_scored") > 0, F.col("n_positive") / F.col("n_scored")).alias("positive_share"),
         F.when(F.col("n_scored") > 0, F.col("_sum_p1") / F.col("n_scored")).alias("mean_p1"),
     )
-    table = VersionedTable(table_path, ["source"])
+    table = KeyedTable(table_path, ["source"])
     w = shaped.writeStream.outputMode("update").foreachBatch(upsert_into(table)).option("checkpointLocation", checkpoint)
     return _trigger(w, trigger).start()
 
@@ -221,7 +223,7 @@ def incremental_publish(files: DataFrame, root: str, out_path: str, checkpoint:
     ``files`` is a stream with the binary-file columns. Each batch writes its
     published rows to ``<out_path>/published/batch_id=<id>``, its quarantined
     files to ``<out_path>/quarantine/batch_id=<id>`` and, when ``topic`` is
-    given, its messages to the topic. The file source's checkpoint records
+    given, its messages to the topic under the batch's number. The file source's checkpoint records
     which files were processed, so a restart sends no file twice.
     """
 
@@ -233,7 +235,7 @@ def incremental_publish(files: DataFrame, root: str, out_path: str, checkpoint:
         )
         if topic is not None:
             sent = batch.sparkSession.read.parquet(f"{out_path}/published/batch_id={batch_id}")
-            topic.publish(sent.select("value"))
+            topic.publish(sent.select("value"), batch=batch_id)
 
     w = files.writeStream.foreachBatch(publish).option("checkpointLocation", checkpoint)
     return _trigger(w, trigger).start()

@@ -2,6 +2,8 @@ import pyarrow.parquet as pq
 
 from commentflow.operators import harvest
 from commentflow.operators.html import parse_links
+from commentflow.plans.jobs import ConsoleTopic, FileTopic, harvest_and_publish
+from commentflow.sources.web import fetch_recorded
 
 
 def test_page_urls(spark):
@@ -53,3 +55,50 @@ def test_funnel_law(spark, medium):
     for r in rows:
         assert r.n_blocks == r.n_quoted + r.n_marker + r.n_too_long + r.n_kept
         assert r.n_kept == (r["count"] or 0)
+
+
+THREADS = "thread_id bigint, base_url string, num_pages int"
+RESPONSES = "url string, status int, location string, body binary"
+
+
+def post(text):
+    return f'<article><div itemprop="text">{text}</div></article>'.encode()
+
+
+def test_recorded_responses_follow_redirects(spark):
+    answers = [
+        ("http://a/1", 200, None, b"one"), ("http://a/2", 301, "http://a/2b", b"moved"), ("http://a/2b", 302, "http://a/2c", None),
+        ("http://a/2c", 200, None, b"cut \xe1\x80"), ("http://a/3", 302, "http://a/3", b"me"), ("http://a/4", 302, "http://a/nowhere", None),
+        ("http://a/5", 404, None, b"gone"), ("http://a/6", None, None, None), ("http://a/7", 301, "http://a/7b", None), ("http://a/7b", 301, "http://a/7", None),
+        ("http://a/8", 200, None, None),
+    ]
+    urls = spark.createDataFrame([(f"http://a/{i}",) for i in (*range(1, 10), 1)], "url string")
+    got = {r["url"][-1]: tuple(r)[2:] for r in fetch_recorded(urls, spark.createDataFrame(answers, RESPONSES)).collect()}
+    assert got == {
+        "1": (200, "one", None), "2": (200, "cut \ufffd", None), "3": (302, None, "redirect_loop"), "4": (None, None, "no_connection"),
+        "5": (404, "gone", "http_404"), "6": (None, None, "no_connection"), "7": (301, None, "redirect_loop"), "8": (200, None, None), "9": (None, None, "no_connection"),
+    }
+
+
+def test_connected_harvest(spark, tmp_path, capsys):
+    threads = spark.createDataFrame([(1, "http://a/t", 2), (2, "http://a/t", 1), (3, "http://a/u", 2), (4, "http://a/v", None)], THREADS)
+    answers = [
+        ("http://a/t/page-1", 200, None, post("ngon 1") + post("he said no") + post("ngon 2")), ("http://a/t/page-2", 302, "http://a/t/last", None),
+        ("http://a/t/last", 200, None, post("x" * 251) + post("")), ("http://a/u/page-1", None, None, None),
+    ]
+    asked = []
+
+    def fetch(urls):
+        asked.append(sorted(r["url"] for r in urls.collect()))
+        return fetch_recorded(urls, spark.createDataFrame(answers, RESPONSES))
+
+    topic = FileTopic(f"{tmp_path}/topic")
+    rows = harvest_and_publish(threads, fetch, f"{tmp_path}/out", topic)
+    assert sorted(tuple(r)[:4] for r in rows.collect()) == [(1, 1, 0, "ngon "), (1, 1, 2, "ngon "), (1, 2, 1, ""), (2, 1, 0, "ngon "), (2, 1, 2, "ngon ")]
+    assert asked == [["http://a/t/page-1", "http://a/t/page-2", "http://a/u/page-1", "http://a/u/page-2"]]
+    stored = spark.read.parquet(f"{tmp_path}/out/pages").where("error is not null")
+    assert {r["url"]: r["error"] for r in stored.collect()} == {"http://a/u/page-1": "no_connection", "http://a/u/page-2": "no_connection"}
+    sent = [bytes(r["msg_value"]) for r in topic.read(spark).collect()]
+    assert sorted(sent) == sorted(bytes(r["value"]) for r in rows.collect())
+    ConsoleTopic().publish(rows.where("pos = 1"))
+    assert capsys.readouterr().out == '{"comment":""}\n'

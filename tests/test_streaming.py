@@ -1,7 +1,7 @@
 import time
 
 from commentflow.operators.scoring import score_messages
-from commentflow.plans.jobs import FileTopic, VersionedTable
+from commentflow.plans.jobs import FileTopic, KeyedTable
 from commentflow.sources.tables import RECORD_KEY, messages
 from commentflow.streaming import jobs as sj
 
@@ -29,15 +29,14 @@ def test_stream_equals_batch_across_restart(spark, small, tmp_path):
     assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
 
 
-def test_upsert_repeat_batch_unchanged(spark, small, tmp_path):
-    rows = score_messages(messages(spark, small)).select("topic", "partition_id", "msg_offset", "prediction")
-    t = VersionedTable(str(tmp_path / "t"), RECORD_KEY)
-    t.merge(rows.limit(100).union(rows.limit(100)))
-    v1 = t.read(spark)
-    t.merge(rows.limit(100))
-    assert t.read(spark).exceptAll(v1).count() == 0 and v1.count() == 100
-    t.merge(rows)
-    assert t.read(spark).count() == rows.count()
+def test_keyed_table_keeps_the_latest_batch(spark, tmp_path):
+    rows = lambda *x: spark.createDataFrame(list(x), "k int, v string")
+    table = KeyedTable(str(tmp_path / "t"), ["k"])
+    for batch, new in enumerate([rows((1, "a"), (2, "b"), (None, "c")), rows((2, "d"), (2, "d")), rows((3, None))]):
+        table.write(new, batch)
+    for _ in range(2):  # a batch written again changes nothing
+        assert sorted(map(tuple, table.read(spark).collect()), key=str) == [(1, "a"), (2, "d"), (3, None), (None, "c")]
+        table.write(rows((2, "d")), 1)
 
 
 def test_file_topic_publish_round_trip(spark, small, tmp_path):
@@ -48,8 +47,9 @@ def test_file_topic_publish_round_trip(spark, small, tmp_path):
     back = topic.read(spark)
     assert back.count() == vals.count() + 5
     assert back.where("msg_key is not null").count() == 0
-    per = back.groupBy("partition_id").agg({"msg_offset": "max", "*": "count"}).collect()
-    assert all(r["max(msg_offset)"] == r["count(1)"] - 1 for r in per)
+    for _ in range(2):  # a batch sent again counts once
+        topic.publish(vals.limit(3), batch=7)
+        assert topic.read(spark).count() == vals.count() + 8
 
 
 def test_lagging_partition_loses_nothing(spark, tmp_path):
