@@ -10,7 +10,6 @@ from __future__ import annotations
 
 import logging
 
-import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -24,6 +23,7 @@ from commentflow.functions.text import (
     strip_text,
     words,
 )
+from commentflow.operators.similar_sets import similar_pairs
 from commentflow.session import checkpoint_root
 
 log = logging.getLogger(__name__)
@@ -196,87 +196,26 @@ def shingles(words_col) -> F.Column:
     return F.array_sort(F.array_distinct(F.when(n < 3, w).otherwise(tri)))
 
 
-_PRIME = 2147483647  # 2^31 - 1
-
-
-def _minhash_params(n: int, seed: int = 7) -> list[tuple[int, int]]:
-    rng = np.random.default_rng(seed)
-    return [(int(a), int(b)) for a, b in zip(rng.integers(1, _PRIME, size=n), rng.integers(0, _PRIME, size=n))]
-
-
-def minhash_bands(sets: DataFrame, bands: int, rows_per_band: int, seed: int = 7) -> DataFrame:
-    """``set_id, band, key``: LSH band keys of a MinHash signature of each set's shingles.
-
-    Shingle hashes are exploded to rows and the ``bands * rows_per_band``
-    minima of ``(a * x + b) mod (2^31 - 1)`` are one grouped aggregate with
-    map-side combining, all in generated JVM code. Each band's key hashes
-    its rows of the signature together.
-    """
-    params = _minhash_params(bands * rows_per_band, seed)
-    x = F.col("_x")
-    ex = sets.select("set_id", F.explode(F.transform("sh", lambda s: F.xxhash64(s))).alias("_h")).withColumn(
-        "_x", F.col("_h").bitwiseAND(F.lit(0x7FFFFFFF))
-    )
-    sig = ex.groupBy("set_id").agg(
-        *[F.min((F.lit(a) * x + F.lit(b)) % F.lit(_PRIME)).alias(f"_m{i}") for i, (a, b) in enumerate(params)]
-    )
-    keys = F.array(*[
-        F.xxhash64(*[F.col(f"_m{band * rows_per_band + j}") for j in range(rows_per_band)])
-        for band in range(bands)
-    ])
-    return sig.select("set_id", F.posexplode(keys).alias("band", "key"))
-
-
-def near_duplicate_comments(
-    published: DataFrame,
-    min_jaccard: float = 0.8,
-    bands: int = 12,
-    rows_per_band: int = 4,
-) -> DataFrame:
+def near_duplicate_comments(published: DataFrame, min_jaccard: float = 0.8) -> DataFrame:
     """Pairs of files whose comments' shingle sets have Jaccard similarity >= ``min_jaccard``.
 
     Identical shingle sets are collapsed first, so exact copies never enter the
-    candidate search. Distinct sets get a MinHash signature of
-    ``bands * rows_per_band`` values; sets that agree on a whole band become
-    candidates (a pair at similarity 0.9 is missed with probability about
-    3e-6 with the defaults). Candidates are checked with their exact Jaccard
-    value, and set pairs are then expanded to the files holding each set.
+    search. All similar pairs of distinct sets are found, and expanded to the
+    files that hold them.
     """
     docs = (
         published.where(F.col("comment") != F.lit(""))
-        .select("path", words(F.col("comment")).alias("_w"))
-        .select("path", shingles(F.col("_w")).alias("sh"))
-        .where(F.size("sh") > 0)
-        .withColumn("set_id", F.sha2(F.concat_ws("\n", "sh"), 256))
+        .select("path", words(F.lower(F.col("comment"))).alias("_w"))
+        .select("path", shingles(F.col("_w")).alias("items"))
+        .where(F.size("items") > 0)
+        .withColumn("set_id", F.sha2(F.concat_ws("\n", "items"), 256))
     )
     checkpoint_root(published.sparkSession)
     docs = docs.checkpoint()
-    sets = docs.select("set_id", "sh").dropDuplicates(["set_id"])
-    buckets = minhash_bands(sets, bands, rows_per_band)
-    a, b = buckets.alias("a"), buckets.alias("b")
-    cand = (
-        a.join(b, (F.col("a.band") == F.col("b.band")) & (F.col("a.key") == F.col("b.key")))
-        .where(F.col("a.set_id") < F.col("b.set_id"))
-        .select(F.col("a.set_id").alias("sa"), F.col("b.set_id").alias("sb"))
-        .distinct()
-    )
-    sa = sets.select(F.col("set_id").alias("sa"), F.col("sh").alias("sh_a"))
-    sb = sets.select(F.col("set_id").alias("sb"), F.col("sh").alias("sh_b"))
-    jac = F.size(F.array_intersect("sh_a", "sh_b")) / F.size(F.array_union("sh_a", "sh_b"))
-    set_pairs = (
-        cand.join(sa, "sa").join(sb, "sb")
-        .select("sa", "sb", jac.alias("jaccard"))
-        .where(F.col("jaccard") >= F.lit(min_jaccard))
-    )
-    da = docs.select(F.col("set_id").alias("sa"), F.col("path").alias("pa"))
-    db = docs.select(F.col("set_id").alias("sb"), F.col("path").alias("pb"))
-    across = set_pairs.join(da, "sa").join(db, "sb").select("pa", "pb", "jaccard")
-    same = (
-        da.join(docs.select(F.col("set_id").alias("sa"), F.col("path").alias("pb")), "sa")
-        .where(F.col("pa") < F.col("pb"))
-        .select("pa", "pb", F.lit(1.0).alias("jaccard"))
-    )
-    pairs = across.unionByName(same)
-    return pairs.select(
+    set_pairs = similar_pairs(docs.select("set_id", "items").dropDuplicates(["set_id"]), min_jaccard)
+    files = lambda set_id, path: docs.select(F.col("set_id").alias(set_id), F.col("path").alias(path))
+    across = set_pairs.join(files("a", "pa"), "a").join(files("b", "pb"), "b").select("pa", "pb", "jaccard")
+    same = files("a", "pa").join(files("a", "pb"), "a").where(F.col("pa") < F.col("pb")).select("pa", "pb", F.lit(1.0).alias("jaccard"))
+    return across.unionByName(same).select(
         F.least("pa", "pb").alias("path_a"), F.greatest("pa", "pb").alias("path_b"), "jaccard"
     )

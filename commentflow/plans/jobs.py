@@ -268,21 +268,32 @@ def store_and_publish(rows: DataFrame, path: str, topic) -> DataFrame:
     return kept
 
 
-def harvest_and_publish(threads: DataFrame, fetch: Callable[[DataFrame], DataFrame], folder: str, topic) -> DataFrame:
-    """Fetch the pages of listed threads, take the comments from them and send these to ``topic``.
+def fetch_comments(urls: DataFrame, fetch: Callable[[DataFrame], DataFrame], folder: str) -> DataFrame:
+    """``url, pos, comment, value``: the comments of each distinct ``url`` of ``urls``, fetched once.
 
     ``fetch`` gets a table of distinct ``url`` and returns ``url, fetched_at,
     status, html, error`` for each (``sources.web``). All answers are stored in
-    ``folder`` before any page is parsed, so parsing again fetches nothing. A
-    page that failed has no comments and stops nothing; failures are reported.
-    Returns ``thread_id, page_num, pos, comment, value``; threads that share a
-    page have rows of their own.
+    ``folder/pages`` before any page is parsed, and what was parsed in
+    ``folder/comments``. A page that failed has no comments and stops nothing;
+    failures are reported.
     """
-    urls = harvest.page_urls(threads).select("thread_id", "page_num", "url")
+    spark = urls.sparkSession
     fetch(urls.select("url").distinct()).write.parquet(f"{folder}/pages")
-    pages = threads.sparkSession.read.parquet(f"{folder}/pages")
-    for row in pages.where(F.col("error").isNotNull()).groupBy("error").count().orderBy(F.desc("count")).limit(REPORTED_ERRORS).collect():
+    pages = spark.read.parquet(f"{folder}/pages")
+    failed = pages.where(F.col("error").isNotNull()).groupBy("error").count()
+    for row in failed.orderBy(F.desc("count")).limit(REPORTED_ERRORS).collect():
         log.warning("%d pages failed: %s", row["count"], row["error"])
-    comments = harvest.page_comments(pages.select("url", "html"))
-    rows = urls.join(comments, "url").select("thread_id", "page_num", "pos", "comment", "value")
+    harvest.page_comments(pages.select("url", "html")).write.parquet(f"{folder}/comments")
+    return spark.read.parquet(f"{folder}/comments")
+
+
+def harvest_and_publish(threads: DataFrame, fetch: Callable[[DataFrame], DataFrame], folder: str, topic) -> DataFrame:
+    """Fetch the pages of listed threads, take the comments from them and send these to ``topic``.
+
+    Pages and comments are fetched and stored by ``fetch_comments``. Returns
+    ``thread_id, page_num, pos, comment, value``; threads that share a page
+    have rows of their own.
+    """
+    urls = harvest.page_urls(threads).select("thread_id", "page_num", "url")
+    rows = urls.join(fetch_comments(urls, fetch, folder), "url").select("thread_id", "page_num", "pos", "comment", "value")
     return store_and_publish(rows, f"{folder}/messages", topic)

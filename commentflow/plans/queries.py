@@ -17,8 +17,8 @@ from commentflow.functions.messages import (
     result_parse,
 )
 from commentflow.functions.scoring import encode_tokens, softmax2, threshold_label
-from commentflow.functions.text import clean_text, contains_word, n_chars
-from commentflow.operators import analytics, corpus, harvest, learning, records
+from commentflow.functions.text import clean_text, contains_word, n_chars, strip_text
+from commentflow.operators import analytics, campaigns, compounds, corpus, drift, harvest, learning, records
 from commentflow.operators.backends import FailingModel
 from commentflow.operators.scoring import (
     SCORE_COLUMNS,
@@ -433,6 +433,46 @@ def union_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
     return c.unionByName(f)
 
 
+def _recorded_comments(spark, tables_dir) -> tuple[DataFrame, DataFrame]:
+    """The listed pages, and the comments of each distinct page as the recorded responses give them."""
+    folder = work_dir(spark, "comments")
+    urls = harvest.page_urls(_threads(spark, tables_dir)).select("thread_id", "page_num", "url")
+    responses = tables.read_table(spark, tables_dir, "recorded_responses")
+    return urls, jobs.fetch_comments(urls, lambda u: fetch_recorded(u, responses), folder)
+
+
+def repost_campaigns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Forum comments posted in nearly the same words in several threads, grouped into campaigns."""
+    return campaigns.repost_campaigns(_recorded_comments(spark, tables_dir)[1])
+
+
+def thread_opinion(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The sentiment of each forum thread, with and without the comments planted in several threads."""
+    urls, comments = _recorded_comments(spark, tables_dir)
+    planted = campaigns.repost_campaigns(comments).select("url", "pos", F.lit(True).alias("planted"))
+    scored = with_scores(with_envelope(comments.withColumnRenamed("value", "msg_value")))
+    marked = scored.select("url", "pos", "prediction", "p1", "error").join(planted, ["url", "pos"], "left").fillna(False, ["planted"])
+    return campaigns.thread_opinion(_threads(spark, tables_dir), urls.join(marked, "url"))
+
+
+# -- words ----------------------------------------------------------------------
+
+
+def segment_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Intake comments with the syllables of compound words joined, as the corpus writes them."""
+    folder = work_dir(spark, "compounds")
+    compounds.learn_compounds(_corpus(spark, tables_dir)).write.parquet(folder)
+    texts = _extracted(spark, tables_dir, extra=()).where(F.col("text").isNotNull()).select(*RECORD_KEY, "text")
+    return compounds.segment_words(texts, spark.read.parquet(folder), RECORD_KEY)
+
+
+def intake_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far the words of each day's intake comments are from those of the corpus."""
+    e = _extracted(spark, tables_dir, extra=("msg_time",)).where(F.col("text").isNotNull())
+    intake = e.select(F.to_date("msg_time").alias("day"), clean_text(strip_text("text")).alias("comment"))
+    return drift.word_drift(intake, _published(spark, tables_dir).select("comment"))
+
+
 def entry_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Flagship: which corpus files score positive, and with what probability."""
     return corpus_score(spark, tables_dir)

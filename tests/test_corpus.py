@@ -103,7 +103,7 @@ def test_near_duplicates_brute_force(spark, small):
     from commentflow.plans import queries
 
     def shingles(t):
-        w = [x for x in re.split("[" + re.escape(WHITESPACE) + "]+", t) if x]
+        w = [x for x in re.split("[" + re.escape(WHITESPACE) + "]+", t.lower()) if x]
         return set(w) if len(w) < 3 else {" ".join(w[i:i + 3]) for i in range(len(w) - 2)}
 
     pub = [(p, shingles(t)) for p, _, t in _published_pandas(small) if t]
