@@ -7,6 +7,7 @@ import string
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+BROADCAST_BYTES = 16_000_000  # of executor and driver memory for one broadcast table
 # ASCII white space: space and the control characters from tab to carriage return.
 SPACES = " \t\n\x0b\x0c\r"
 
@@ -45,11 +46,17 @@ def shingle_hashes(hashes: Column, n_words: int) -> Column:
     return F.transform(runs, lambda z: F.xxhash64(z))
 
 
-def fits_broadcast(frame: DataFrame, max_rows: int) -> bool:
-    """Whether a frame has at most ``max_rows`` rows, found without counting further."""
-    return frame.limit(max_rows + 1).count() <= max_rows
+def row_bytes(frame: DataFrame) -> int:
+    """About how much memory a row takes in a broadcast table: its values and what finding it needs."""
+    widths = {"bigint": 8, "int": 4, "boolean": 1, "binary": 32, "string": 64}
+    return 48 + sum(widths.get(f.dataType.simpleString(), 128) for f in frame.schema.fields)
 
 
 def broadcast_if_small(frame: DataFrame, max_rows: int) -> DataFrame:
-    """Mark a frame for a broadcast join only when its measured row count is within the bound."""
-    return F.broadcast(frame) if fits_broadcast(frame, max_rows) else frame
+    """Mark a frame for a broadcast join only when its measured row count is within the bound.
+
+    The bound is ``max_rows``, or as many rows as fit in ``BROADCAST_BYTES`` if
+    those are fewer. Counting stops at the bound.
+    """
+    bound = min(max_rows, BROADCAST_BYTES // row_bytes(frame))
+    return F.broadcast(frame) if frame.limit(bound + 1).count() <= bound else frame

@@ -34,8 +34,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from commentflow.llm.columns import broadcast_if_small
-from commentflow.operators.components import connected_components
 from commentflow.llm.hashing import GOLDEN, mix, shingle_set
+from commentflow.operators.components import connected_components
 from commentflow.session import ship_package, work_dir
 from commentflow.sources.tables import read_table
 
@@ -218,14 +218,13 @@ def _linked(pairs: DataFrame, texts: DataFrame, shingle_words: int, percent: int
 
 
 def group_similar(docs: DataFrame, percent: int = PERCENT, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
-    """One row per document: ``doc_id, n_shingles, component_id, n_links, text_hash``.
+    """One row per document: ``doc_id, n_shingles, component_id, text_hash``.
 
     Two texts are linked when the sets of their lower-cased five-word shingles
     are at least 75 % alike (Jaccard). ``component_id`` is the smallest
-    ``doc_id`` reached over links. ``n_links`` counts the comparisons that
-    linked the document's set, not all links. Null texts and texts without
-    words are linked with nothing, and repeated rows with each other. A
-    document without an id takes its group's smallest id, null if all lack one.
+    ``doc_id`` reached over links. Null texts and texts without words are
+    linked with nothing, and repeated rows with each other. A document without
+    an id takes its group's smallest id, null if all lack one.
     """
     spark = docs.sparkSession
     ship_package(spark)
@@ -274,7 +273,7 @@ def group_similar(docs: DataFrame, percent: int = PERCENT, shingle_words: int =
 
     # In each round a list has one pivot, and a member is compared with the first pivot of all its lists.
     # The first pivots are the most usual sets, which most edited copies are linked to; later ones are random.
-    links = done = groups = None
+    done = groups = None
     rows = lists.withColumn("root", F.col("set_id"))
     k = F.col("k")
     n_entries, n_before = (x or 0 for x in shared.agg(F.sum(k), F.sum(k * (k - 1) / 2)).first())
@@ -286,7 +285,6 @@ def group_similar(docs: DataFrame, percent: int = PERCENT, shingle_words: int =
         met = met.where(alike).groupBy("a", "na").agg(F.min("p").alias("p")).select("a", "na", "p.b", "p.nb")
         near = pairs(met).checkpoint()
         found = _linked(near, texts, shingle_words, percent).checkpoint()
-        links = found if links is None else links.unionByName(found)
         done = near if done is None else done.unionByName(near)
         groups = grouped(found, groups)
         rows = labelled(groups)
@@ -303,17 +301,14 @@ def group_similar(docs: DataFrame, percent: int = PERCENT, shingle_words: int =
     across = left.join(right, "token").where((F.col("root") < F.col("rb")) & _may_link(percent))
     both_ways = done.unionByName(done.select(F.col("b").alias("a"), F.col("a").alias("b")))
     found = _linked(pairs(across).join(both_ways, ["a", "b"], "left_anti").checkpoint(), texts, shingle_words, percent).checkpoint()
-    links, groups = links.unionByName(found), grouped(found, groups)
-    once = links.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-    degree = once.select(F.explode(F.array("a", "b")).alias("set_id")).groupBy("set_id").agg(F.count(F.lit(1)).alias("n_links"))
+    groups = grouped(found, groups)
     of_set = full.groupBy("set_id").agg(F.min("doc_id").alias("own")).join(groups, "set_id", "left").withColumn("root", F.coalesce("root", "set_id"))
     smallest = of_set.groupBy("root").agg(F.min("own").alias("component_id"))
-    named = of_set.join(smallest, "root").join(degree, "set_id", "left").select("set_id", "component_id", "n_links").checkpoint()
+    named = of_set.join(smallest, "root").select("set_id", "component_id").checkpoint()
     return members.join(named, "set_id", "left").select(
         "doc_id",
         F.col("n").alias("n_shingles"),
         F.when(F.col("n") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id"),
-        F.coalesce("n_links", F.lit(0)).alias("n_links"),
         "text_hash",
     )
 
@@ -325,10 +320,11 @@ def keep_one_of_each(docs: DataFrame, **options) -> DataFrame:
     smallest id one stays, as does one row for each text of a group without ids.
     """
     groups = group_similar(docs, **options)
-    keep = groups.where("doc_id <=> component_id").select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_kept")).distinct()
-    rows = docs.withColumn("_hash", F.xxhash64("text"))
-    same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_hash") == F.col("_kept"))
-    return rows.join(keep, same, "left_semi").dropDuplicates(["doc_id", "_hash"]).select(docs.columns)
+    keep = groups.where("doc_id <=> component_id").select(F.col("doc_id").alias("id"), F.col("text_hash").alias("kept")).distinct()
+    rows = docs.select(F.struct("*").alias("doc"), F.xxhash64("text").alias("hash"))
+    same = F.col("doc.doc_id").eqNullSafe(F.col("id")) & (F.col("hash") == F.col("kept"))
+    once = rows.join(keep, same, "left_semi").withColumn("id", F.col("doc.doc_id")).dropDuplicates(["id", "hash"])
+    return once.select("doc.*")
 
 
 def similar_text_report(spark: SparkSession, tables_dir: str) -> DataFrame:

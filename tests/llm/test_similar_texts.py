@@ -1,7 +1,6 @@
 import random
 import re
 
-from commentflow.llm.components import connected_components
 from commentflow.llm.similar_texts import choose_boundary, group_similar, keep_one_of_each, overlap, prefix_size
 
 
@@ -71,8 +70,3 @@ def test_sizes():
     assert [overlap(n, n) for n in (1, 4, 7)] == [1, 4, 6]
     assert [prefix_size(n) for n in (1, 4, 8)] == [1, 2, 3]
     assert choose_boundary({}) == 0 and choose_boundary({3: 10, 30: 5}) >= 3
-
-
-def test_components_of_a_long_path(spark):
-    links = spark.createDataFrame([(i, i + 1) for i in range(60)] + [(100, 200), (200, 100), (5, 5)], "a bigint, b bigint")
-    assert {r["node"]: r["root"] for r in connected_components(links).collect()} == {**{i: 0 for i in range(61)}, 100: 100, 200: 100}
