@@ -8,15 +8,11 @@ records adds no skew: each task sends one partial row per group.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from commentflow.functions.scoring import DEFAULT_THRESHOLD
-from commentflow.functions.text import clean_text, strip_text
-from commentflow.session import ship_package
+from commentflow.functions.text import KEPT_CLASS, clean_text, strip_text
 from commentflow.sources.tables import RECORD_KEY
 
 SECONDS_PER_DAY = 86400
@@ -111,14 +107,18 @@ def normalized_comment(text_col="text"):
     return clean_text(strip_text(F.col(text_col)))
 
 
-def first_seen_comments(extracted: DataFrame) -> DataFrame:
-    """Per distinct cleaned comment: first time and record seen, and how many records carry it."""
+def cleaned_comments(extracted: DataFrame) -> DataFrame:
+    """Records (``RECORD_KEY``, ``msg_time``) with their cleaned comment ``norm``, without those that clean to nothing."""
+    # The same test as norm != '', but it stops at the first kept character and cleans no text twice.
+    some = strip_text(F.col("text")).rlike(KEPT_CLASS)
+    return extracted.where(some).select(*RECORD_KEY, "msg_time", normalized_comment().alias("norm"))
+
+
+def first_seen_comments(cleaned: DataFrame) -> DataFrame:
+    """Per distinct ``norm`` of distinct records: first time and record seen, and how many records carry it."""
     first = F.min(F.struct("msg_time", "topic", "partition_id", "msg_offset"))
     return (
-        extracted.where(F.col("text").isNotNull())
-        .select(*RECORD_KEY, "msg_time", normalized_comment().alias("norm"))
-        .where(F.col("norm") != F.lit(""))
-        .groupBy("norm")
+        cleaned.groupBy("norm")
         .agg(first.alias("_f"), F.count(F.lit(1)).alias("n_records"))
         .select(
             "norm",
@@ -140,43 +140,14 @@ def approx_distinct_comments(extracted: DataFrame, rsd: float = 0.01) -> DataFra
     )
 
 
-def _frequent_items(capacity: int):
-    """Misra-Gries summary of each partition, fed with per-batch exact counts.
-
-    Merging an exact batch count into the summary and, when more than
-    ``capacity`` counters remain, subtracting the (capacity+1)-th largest
-    count keeps every estimate within n/(capacity+1) below the true count
-    (mergeable summaries). Memory stays at ``capacity`` counters.
-    """
-
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        summary = pd.Series(dtype="int64")
-        for b in batches:
-            counts = b["source"].value_counts()
-            summary = summary.add(counts, fill_value=0)
-            if len(summary) > capacity:
-                cut = summary.nlargest(capacity + 1).iloc[-1]
-                summary = summary - cut
-                summary = summary[summary > 0]
-        yield pd.DataFrame({"source": summary.index.astype(str), "n_est": summary.to_numpy().astype("int64")})
-
-    return run
-
-
-def approx_top_sources(records: DataFrame, k: int = 10, capacity: int = 2000) -> DataFrame:
+def approx_top_sources(records: DataFrame, k: int = 10, capacity: int = 10_000) -> DataFrame:
     """The ``k`` busiest sources by approximate record count, in one pass with bounded memory.
 
-    Each partition keeps a Misra-Gries summary of ``capacity`` counters; the
-    summaries (at most ``capacity`` rows per partition) are summed per source.
-    Every estimate is within N/(capacity+1) of the exact count.
+    The sketch behind ``approx_top_k`` keeps ``capacity`` counters at most.
     """
-    keyed = records.where(F.col("msg_key").isNotNull()).select(source_of().alias("source"))
-    ship_package(records.sparkSession)
-    summaries = keyed.mapInPandas(_frequent_items(capacity), "source string, n_est bigint")
-    merged = summaries.groupBy("source").agg(F.sum("n_est").cast("bigint").alias("n_est"))
-    top = merged.orderBy(F.col("n_est").desc(), F.col("source").asc()).limit(k)
-    w = Window.orderBy(F.col("n_est").desc(), F.col("source").asc())
-    return top.select(F.row_number().over(w).cast("int").alias("rank"), "source", "n_est")
+    sources = records.where(F.col("msg_key").isNotNull()).select(source_of().alias("source"))
+    top = sources.agg(F.expr(f"approx_top_k(source, {k}, {capacity})").alias("top")).select(F.posexplode("top").alias("at", "item"))
+    return top.select((F.col("at") + 1).alias("rank"), F.col("item.item").alias("source"), F.col("item.count").alias("n_est"))
 
 
 def hash_sample(rate: float, seed: int = 17):

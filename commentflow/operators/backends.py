@@ -41,8 +41,8 @@ class PythonModel:
     batch_size = 64
 
     def key(self) -> str:
-        """Identity of the loaded model within one worker process."""
-        return f"{type(self).__name__}:{id(self)}"
+        """Names the model in a worker process, which loads each name once; different models need different names."""
+        raise NotImplementedError
 
     def load(self):
         """Return a callable mapping ``list[str]`` to an ``(n, 2)`` array of logits."""
@@ -50,22 +50,31 @@ class PythonModel:
 
     def logits(self, text: Column | str) -> Column:
         backend = self
-        batch_size = self.batch_size
 
         @pandas_udf(LOGITS_SCHEMA)
         def infer(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-            key = backend.key()
-            if key not in _LOADED:
-                _LOADED[key] = backend.load()
-            model = _LOADED[key]
+            model = loaded(backend)
             for texts in batches:
-                yield _score_isolated(model, texts, batch_size)
+                yield _score_isolated(model, texts, backend.batch_size)
 
         col = F.col(text) if isinstance(text, str) else text
         ship_package(SparkSession.getActiveSession())
         return infer(col)
 
 
+def loaded(backend: PythonModel):
+    """The backend's model, loaded at its first use in this worker process."""
+    key = backend.key()
+    if key not in _LOADED:
+        _LOADED[key] = backend.load()
+    return _LOADED[key]
+
+
+def score_texts(backend: PythonModel, texts: list[str]) -> pd.DataFrame:
+    """``logit0, logit1, error`` of texts that the model gets in one call; if that fails, one by one."""
+    return _score_isolated(loaded(backend), pd.Series(texts, dtype=object), max(1, len(texts)))
+
+
 def _score_isolated(model, texts: pd.Series, batch_size: int) -> pd.DataFrame:
     """Score non-null texts in mini-batches; a failing batch is retried text by text."""
     n = len(texts)

@@ -7,6 +7,8 @@ quarantines, topics, models) write under the session's checkpoint folder.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,9 +19,9 @@ from commentflow.functions.messages import (
     result_parse,
 )
 from commentflow.functions.scoring import encode_tokens, softmax2, threshold_label
-from commentflow.functions.text import clean_text, contains_word, n_chars, strip_text
-from commentflow.operators import analytics, campaigns, compounds, corpus, drift, harvest, learning, records
-from commentflow.operators.backends import FailingModel
+from commentflow.functions.text import clean_text, contains_word, n_chars, strip_text, words
+from commentflow.operators import analytics, batching, campaigns, compounds, corpus, drift, harvest, learning, records, tones
+from commentflow.operators.backends import FailingModel, StandInModel
 from commentflow.operators.scoring import (
     SCORE_COLUMNS,
     distinct_records,
@@ -34,6 +36,8 @@ from commentflow.sources import tables
 from commentflow.sources.tables import RECORD_KEY
 from commentflow.sources.web import fetch_pages, fetch_recorded
 
+log = logging.getLogger(__name__)
+
 # -- intake records -------------------------------------------------------------
 
 
@@ -166,7 +170,9 @@ def heavy_hitter_comments(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def first_seen_comments(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return analytics.first_seen_comments(_extracted(spark, tables_dir, extra=("msg_time",)))
+    """When and where each cleaned comment was first sent; texts are cleaned before replays are dropped."""
+    env = with_envelope(tables.messages(spark, tables_dir).select(*RECORD_KEY, "msg_time", "msg_value"))
+    return analytics.first_seen_comments(analytics.cleaned_comments(env).distinct())
 
 
 def approx_distinct_comments(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -473,6 +479,35 @@ def intake_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
     return drift.word_drift(intake, _published(spark, tables_dir).select("comment"))
 
 
+def restore_tones(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Give held-out corpus comments their marks back, by what the other comments teach."""
+    folder = work_dir(spark, "tones")
+    comments = learning.labelled_comments(_published(spark, tables_dir)).where(F.col("file_number").isNotNull())
+    held_out = comments.where(learning.fold_of() == 0).select("path", "comment")
+    tones.learn_tones(comments.where(learning.fold_of() != 0), folder)
+    restored = tones.restore_tones(spark, held_out, folder, "path")
+    right = F.zip_with(F.split("restored", " "), words(F.lower(F.col("comment"))), lambda a, b: a == b)
+    n_right = F.size(F.filter(right, lambda same: F.coalesce(same, F.lit(False)))).cast("bigint")
+    n_words = F.size(words("comment")).cast("bigint")
+    restored.join(held_out, "path").select("path", "restored", "log_weight", n_words.alias("n_words"), n_right.alias("n_right")).write.parquet(f"{folder}/restored")
+    rows = spark.read.parquet(f"{folder}/restored")
+    simple = tones.right_by_frequency(spark, held_out, folder)
+    n, right = rows.agg(F.sum("n_words"), F.sum("n_right")).first()
+    log.warning("restored %d of %d words rightly; %d by the most frequent form of each", right or 0, n or 0, simple)
+    return rows
+
+
+def batch_by_length(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Score the intake comments in batches of similar length."""
+    folder = work_dir(spark, "batches")
+    texts = _extracted(spark, tables_dir, extra=()).where(F.col("text").isNotNull()).select(*RECORD_KEY, "text")
+    scored = batching.score_by_length(texts, StandInModel()).select(*RECORD_KEY, "batch", "n_tokens", "logit1")
+    scored.write.parquet(folder)
+    scored = spark.read.parquet(folder)
+    log.warning("%.1f %% of all batches is padding", 100 * batching.padding_share(scored))
+    return scored
+
+
 def entry_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Flagship: which corpus files score positive, and with what probability."""
     return corpus_score(spark, tables_dir)
