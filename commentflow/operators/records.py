@@ -36,29 +36,40 @@ def offset_gaps(messages: DataFrame) -> DataFrame:
     )
 
 
-def late_messages(messages: DataFrame, max_lateness_seconds: float = 3600.0, chunk_size: int = 1 << 16) -> DataFrame:
-    """Records created more than ``max_lateness_seconds`` before an earlier-stored record.
-
-    ``prior_max`` is the largest ``msg_time`` at a smaller offset of the same
-    partition. A topic partition can be very large, so instead of one running
-    window per partition the offsets are cut into chunks of ``chunk_size``:
-    a small per-chunk maximum gives the prefix maximum before each chunk, and a
-    running window inside each chunk adds the rest. No task holds more than
-    one chunk of records.
+def with_prior(records: DataFrame, chunk_size: int = 1 << 16) -> DataFrame:
+    """What was stored before each of distinct ``records`` (``RECORD_KEY``, ``msg_time``) in its topic partition.
+
+    Adds ``n_prior``, the number of records at smaller offsets, and
+    ``prior_max``, their largest ``msg_time``. A topic partition can be very
+    large, so instead of one running window per partition the offsets are cut
+    into chunks of ``chunk_size``: one row per chunk gives what lies before it,
+    and a running window inside each chunk adds the rest. No task holds more
+    than one chunk of records.
     """
-    d = messages.select(*RECORD_KEY, "msg_time").distinct()
-    d = d.withColumn("_chunk", F.floor(F.col("msg_offset") / F.lit(chunk_size)))
     part = ["topic", "partition_id"]
-    chunk_max = d.groupBy(*part, "_chunk").agg(F.max("msg_time").alias("_cmax"))
+    d = records.withColumn("_chunk", F.floor(F.col("msg_offset") / F.lit(chunk_size)))
+    chunks = d.groupBy(*part, "_chunk").agg(F.max("msg_time").alias("_max"), F.count(F.lit(1)).alias("_n"))
     before = Window.partitionBy(*part).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
-    chunk_prior = chunk_max.select(*part, "_chunk", F.max("_cmax").over(before).alias("_before"))
+    prior = chunks.select(*part, "_chunk", F.max("_max").over(before).alias("_before"), F.sum("_n").over(before).alias("_n_before"))
     within = Window.partitionBy(*part, "_chunk").orderBy("msg_offset").rowsBetween(Window.unboundedPreceding, -1)
-    d = d.withColumn("_within", F.max("msg_time").over(within))
-    lateness_us = F.unix_micros(F.col("prior_max")) - F.unix_micros(F.col("msg_time"))
+    d = d.withColumn("_within", F.max("msg_time").over(within)).withColumn("_n_within", F.count(F.lit(1)).over(within))
     return (
-        d.join(chunk_prior, [*part, "_chunk"], "left")
+        d.join(prior, [*part, "_chunk"])
         .withColumn("prior_max", F.greatest("_within", "_before"))
-        .where(F.col("prior_max").isNotNull() & (lateness_us > F.lit(int(max_lateness_seconds * 1_000_000))))
+        .withColumn("n_prior", F.col("_n_within") + F.coalesce("_n_before", F.lit(0)))
+        .select(*records.columns, "prior_max", "n_prior")
+    )
+
+
+def late_messages(messages: DataFrame, max_lateness_seconds: float = 3600.0, chunk_size: int = 1 << 16) -> DataFrame:
+    """Records created more than ``max_lateness_seconds`` before an earlier-stored record.
+
+    ``prior_max`` is the largest ``msg_time`` at a smaller offset of the same partition.
+    """
+    d = with_prior(messages.select(*RECORD_KEY, "msg_time").distinct(), chunk_size)
+    lateness_us = F.unix_micros(F.col("prior_max")) - F.unix_micros(F.col("msg_time"))
+    return (
+        d.where(F.col("prior_max").isNotNull() & (lateness_us > F.lit(int(max_lateness_seconds * 1_000_000))))
         .select(*RECORD_KEY, "msg_time", "prior_max", (lateness_us / F.lit(1e6)).alias("lateness_s"))
     )
 
