@@ -31,8 +31,7 @@ from commentflow.sources.tables import read_table
 SPACE = "\u2581"  # stands for a space in the vocabulary
 BATCH_CHARS = 3_000_000
 BYTE_MARK = 0x10FF00  # characters from here stand for single bytes inside a lattice
-BREAK = chr(BYTE_MARK + ord("\n"))
-WORDS = re.compile(f"{BREAK}| *[^ {BREAK}]+| +")
+BREAK = BYTE_MARK + ord("\n")
 STEP = 0x100000001B3
 
 
@@ -40,6 +39,15 @@ def _as_bytes(found: re.Match) -> str:
     return "".join(chr(BYTE_MARK + b) for b in found[0].encode())
 
 
+def word_starts(chars: np.ndarray, text_starts: np.ndarray) -> np.ndarray:
+    """Where words begin: a word is a line break, or other characters with the spaces before them."""
+    space, line_break = chars == ord(" "), chars == BREAK
+    begins = line_break.copy()
+    begins[1:] |= line_break[:-1] | (space[1:] & ~space[:-1])
+    begins[text_starts] = True
+    return np.flatnonzero(begins)
+
+
 class PieceSampler:
     """Samples and decodes segmentations with the vocabulary of a SentencePiece model.
 
@@ -101,27 +109,26 @@ class PieceSampler:
             found.append((at[whole], at[whole] + size, ids[near[whole]], weights[near[whole]]))
         return tuple(np.concatenate(x) for x in zip(*found))
 
-    def lattices(self, words: list[str]) -> tuple[np.ndarray, ...]:
-        """Forward filtering of all words at once.
+    def lattices(self, chars: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Forward filtering of all words at once: ``places`` characters each, on end in ``chars``.
 
-        Returns each word's number of places, the node of each place, and for
-        the edges in the order of their nodes the running sum of their shares
-        (32 bits below the node), their piece and its length.
+        Returns for each place its first edge, and for the edges, which follow
+        each other place by place with the longest piece first, the running sum
+        of their shares (in 32 bits), their piece and its length.
         """
-        places = np.fromiter(map(len, words), np.int64, len(words))
-        chars = np.frombuffer("".join(words).encode("utf-32-le"), np.uint32).astype(np.uint64)
+        chars = chars.astype(np.uint64)
         first = np.cumsum(places) - places
         start_of = np.repeat(first, places)
         start, end, piece, weight = self._edges(chars, np.repeat(first + places, places))
         depth = end - start_of[end]
-        order = np.lexsort((end, depth))
+        order = np.argsort((depth << 35) + (end << 5) + (31 - (end - start)))
         start, end, piece, weight, depth = (x[order] for x in (start, end, piece, weight, depth))
         before = np.where(start == start_of[start], len(chars), start - 1)
         total = np.zeros(len(chars) + 1)  # the last one stands for the start of a word
         heads = np.flatnonzero(np.diff(end, prepend=-1) | np.diff(depth, prepend=-1))
         n_edges = np.diff(heads, append=len(end))
-        node = np.empty(len(chars), np.int64)
-        node[end[heads]] = np.arange(len(heads))
+        head = np.empty(len(chars), np.int64)
+        head[end[heads]] = heads
         upto = np.empty(len(end))
         levels = np.searchsorted(depth[heads], np.arange(places.max() + 1))
         for a, b in zip(levels[:-1], levels[1:]):
@@ -134,33 +141,42 @@ class PieceSampler:
             total[end[heads[a:b]]] = top + np.log(whole)
             run = np.cumsum(shares)
             upto[low:high] = (run - np.repeat(run[own] - shares[own], n)) / np.repeat(whole, n)
-        sums = np.minimum(upto * 2.0**32, 2.0**32).astype(np.int64)
+        sums = np.minimum(upto * 2.0**32, 2.0**32).astype(np.uint64)
         sums[np.append(heads[1:], len(end)) - 1] = 2**32
-        return places, node, (np.repeat(np.arange(len(heads)), n_edges) << 32) + sums, piece, end - start + 1
+        return head, sums, piece, end - start + 1
 
     def encode(self, keys: np.ndarray, texts: list[str]) -> list[np.ndarray]:
         """Piece ids of each text, drawn with its 64-bit key."""
-        cut = [WORDS.findall(self.foreign.sub(_as_bytes, t)) for t in texts]
-        index: dict[str, int] = {}
-        flat = np.fromiter((index.setdefault(w, len(index)) for ws in cut for w in ws), np.int64)
-        if not len(flat):
+        texts = [self.foreign.sub(_as_bytes, t) for t in texts]
+        lengths = np.fromiter(map(len, texts), np.int64, len(texts))
+        chars = np.frombuffer("".join(texts).encode("utf-32-le"), np.uint32)
+        if not len(chars):
             return [np.zeros(0, np.int32) for _ in texts]
-        places, node, sums, pieces, sizes = self.lattices(list(index))
-        first = (np.cumsum(places) - places)[flat]
-
-        n_words = np.array([len(ws) for ws in cut])
-        text_of = np.repeat(np.arange(len(texts)), n_words)
-        size = places[flat]
-        began = np.cumsum(size) - size
-        began -= np.repeat(began[np.minimum(np.cumsum(n_words) - n_words, len(flat) - 1)], n_words)  # from the start of the text
+        text_starts = np.cumsum(lengths) - lengths
+        starts = word_starts(chars, text_starts[lengths > 0])
+        text_of = np.repeat(np.arange(len(texts)), lengths)[starts]
+        size = np.diff(starts, append=len(chars))
+
+        # Each distinct word is filtered once.
+        offsets = np.append(starts, len(chars)) * 4
+        words = pa.Array.from_buffers(pa.large_binary(), len(starts), [None, pa.py_buffer(offsets), pa.py_buffer(chars)]).dictionary_encode()
+        _, offsets, content = words.dictionary.buffers()
+        offsets = np.frombuffer(offsets, np.int64, len(words.dictionary) + 1) // 4
+        head, sums, pieces, sizes = self.lattices(np.frombuffer(content, np.uint32, offsets[-1]), np.diff(offsets))
+
+        first = offsets[words.indices.to_numpy()]
+        began = starts - text_starts[text_of]
         row = mix(keys.astype(np.uint64) + self.seed * GOLDEN)[text_of]
-
-        live, at = np.arange(len(flat)), size.copy()
+        live, at = np.arange(len(starts)), size
         steps = []
-        counts = np.zeros(len(flat), np.int64)
+        counts = np.zeros(len(starts), np.int64)
         while len(live):
             draw = mix(row[live] + (began[live] + at).astype(np.uint64) * GOLDEN) >> np.uint64(32)
-            edge = np.searchsorted(sums, (node[first[live] + at - 1] << 32) + draw.astype(np.int64), side="right")
+            edge = head[first[live] + at - 1]
+            beyond = np.flatnonzero(draw >= sums[edge])
+            while len(beyond):
+                edge[beyond] += 1
+                beyond = beyond[draw[beyond] >= sums[edge[beyond]]]
             steps.append((live, pieces[edge]))
             counts[live] += 1
             at = at - sizes[edge]
@@ -169,6 +185,7 @@ class PieceSampler:
         out = np.empty(ends[-1], np.int32)
         for back, (words, piece) in enumerate(steps):
             out[ends[words] - 1 - back] = piece
+        n_words = np.bincount(text_of, minlength=len(texts))
         return np.split(out, np.concatenate([[0], ends])[np.cumsum(n_words)[:-1]])
 
     def decode(self, ids) -> str:

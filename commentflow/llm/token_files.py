@@ -15,14 +15,15 @@ or repeated task left behind are not in it. Parts hold ascending document ids.
 from __future__ import annotations
 
 import os
-import re
 import uuid
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -33,8 +34,11 @@ from commentflow.sources.tables import read_table
 END_ID = 1
 NULL_ID = np.iinfo(np.int64).min  # stands for a null doc_id in the .doc files
 CACHED_WORDS = 400_000
-GROUP = 256  # texts encoded together
-CONTROLS = re.compile("[\x1c-\x1f]")
+GROUP_BYTES = 8_000_000  # of texts encoded together
+AS_SPACE = np.arange(256, dtype=np.uint8)
+AS_SPACE[[9, 10, 13]] = 32  # tab and line ends
+LETTER = np.isin(np.arange(256), list(b"abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ"))
+PUNCTUATION = np.isin(np.arange(256), list(b".,;:!?#$%&*"))  # never joined to a letter, nor part of a special token
 
 PART = "part string, first_doc bigint, n_docs bigint, n_ids bigint"
 INDEX = "doc_id bigint, start bigint, n_tokens bigint, ids_crc32 bigint"
@@ -45,15 +49,14 @@ class WordEncoder:
 
     White space separates whatever such a tokenizer joins, so a text's ids are
     those of its words on end. Each distinct word is encoded once and kept. To
-    have fewer of them, a comma or full stop after a word counts as a word, and
-    ASCII texts are lower-cased first, as the tokenizer does.
+    have fewer of them, punctuation after a letter begins a new word, and A-Z
+    are lower-cased first, as the tokenizer does.
     """
 
     def __init__(self, tokenizer_file: str) -> None:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
-        self.stops = re.compile(r"(?<=[A-Za-z])(?=[.,][ \n])").sub
         self.clear()
 
     def clear(self) -> None:
@@ -61,43 +64,62 @@ class WordEncoder:
         self.ids = np.zeros(0, np.uint32)
         self.starts = np.zeros(1, np.int64)
 
-    def words(self, text: str) -> list[str]:
-        if text.isascii() and "<|" not in text:  # that may begin a special token, which is never lower-cased
-            text = text.lower()
-        text = self.stops(" ", text)
-        if CONTROLS.search(text):  # white space to str.split, but not to tokenizers
-            return re.split(r"[ \t\r\n]+", text)
-        return text.split()
-
-    def encode(self, texts: list[str]) -> list[np.ndarray]:
-        words = [self.words(t) for t in texts]
-        places = self.places
-        new = [w for w in dict.fromkeys(w for ws in words for w in ws) if w not in places]
-        if len(places) + len(new) > CACHED_WORDS and places:
-            self.clear()
-            return self.encode(texts)
-        if new:
-            some = (new[i : i + 10_000] for i in range(0, len(new), 10_000))
-            found = [e.ids for x in some for e in self.tokenizer.encode_batch_fast(x, add_special_tokens=False)]
-            places.update(zip(new, range(len(places), len(places) + len(new))))
+    def _learn(self, words: list[str]) -> None:
+        for i in range(0, len(words), 10_000):
+            some = words[i : i + 10_000]
+            found = [e.ids for e in self.tokenizer.encode_batch_fast(some, add_special_tokens=False)]
+            self.places.update(zip(some, range(len(self.places), len(self.places) + len(some))))
             self.starts = np.concatenate([self.starts, self.starts[-1] + np.cumsum([len(x) for x in found], dtype=np.int64)])
-            self.ids = np.concatenate([self.ids, np.fromiter((i for x in found for i in x), np.uint32)])
-        out = []
-        for ws in words:
-            at = np.fromiter(map(places.__getitem__, ws), np.int64, len(ws))
-            starts = self.starts[at]
-            sizes = self.starts[at + 1] - starts
-            ends = np.cumsum(sizes)
-            out.append(self.ids[np.arange(sizes.sum()) + np.repeat(starts - ends + sizes, sizes)])
-        return out
+            self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(found), np.uint32)])
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts on end, and where each text's ids end. Null texts have none."""
+        texts = pa.concat_arrays([texts.cast(pa.large_string()).fill_null("")])
+        _, offsets, data = texts.buffers()
+        offsets = np.frombuffer(offsets, np.int64)[texts.offset : texts.offset + len(texts) + 1]
+        if not len(texts) or offsets[0] == offsets[-1]:
+            return np.zeros(0, np.uint32), np.zeros(len(texts), np.int64)
+        data = AS_SPACE[np.frombuffer(data, np.uint8)[offsets[0] : offsets[-1]]]
+        offsets = offsets - offsets[0]
+        if b"<|" not in data.tobytes():  # that may begin a special token, which is never lower-cased
+            upper = (data >= ord("A")) & (data <= ord("Z"))
+            upper[:-1] &= data[1:] < 128  # a combining mark may follow, and lower-casing comes after composing
+            data[upper] += 32
+
+        # A word keeps the white space behind it, so words lie on end as Arrow strings do.
+        space = data == ord(" ")
+        begins = np.zeros(len(data), bool)
+        begins[1:] = (space[:-1] & ~space[1:]) | (LETTER[data[:-1]] & PUNCTUATION[data[1:]])
+        begins[offsets[:-1][np.diff(offsets) > 0]] = True
+        starts = np.append(np.flatnonzero(begins), len(data))
+        words = pa.Array.from_buffers(pa.large_string(), len(starts) - 1, [None, pa.py_buffer(starts), pa.py_buffer(data)]).dictionary_encode()
+        distinct = words.dictionary.to_pylist()
+        new = [w for w in distinct if w not in self.places]
+        if len(self.places) + len(new) > CACHED_WORDS:
+            self.clear()
+            new = distinct
+        self._learn(new)
+
+        at = np.fromiter(map(self.places.__getitem__, distinct), np.int64, len(distinct))[words.indices.to_numpy()]
+        first = self.starts[at]
+        sizes = self.starts[at + 1] - first
+        ends = np.cumsum(sizes)
+        ids = self.ids[np.arange(ends[-1]) + np.repeat(first - ends + sizes, sizes)]
+        return ids, np.append(0, ends)[np.searchsorted(starts, offsets[1:])]
 
 
 @lru_cache(1)
 def word_encoder(tokenizer_file: str) -> WordEncoder:
     """The encoder of this process: its words serve all tasks that the process runs."""
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # tasks already use all cores
     return WordEncoder(tokenizer_file)
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """Given as a number, Spark keeps it: rows that name whole files are few and small, and would all be merged into one task."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def write_token_files(docs: DataFrame, tokenizer_file: str, folder: str, end_id: int = END_ID) -> None:
     """Encode every ``text`` and write the corpus to ``folder``, which must be shared by all executors.
 
@@ -119,17 +141,20 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, folder: str, end_id:
                 ids = batch.column(0).fill_null(int(NULL_ID)).to_numpy()
                 doc_ids.append(ids)
                 first = ids[0] if first is None and len(ids) else first
-                texts = batch.column(1).to_pylist()
-                for i in range(0, len(texts), GROUP):
-                    for x in encoder.encode([t or "" for t in texts[i : i + GROUP]]):
-                        sizes.append(len(x) + 1)
-                        out.write(np.append(x, np.uint32(end_id)).astype(kind).tobytes())
+                texts = batch.column(1)
+                group = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy(), dtype=np.int64) // GROUP_BYTES
+                cuts = np.flatnonzero(np.diff(group, prepend=-1, append=-1))
+                for i, to in zip(cuts[:-1], cuts[1:]):
+                    found, ends = encoder.encode(texts.slice(i, to - i))
+                    sizes.append(np.diff(ends, prepend=0) + 1)
+                    out.write(np.insert(found, ends, end_id).astype(kind).tobytes())
         if not sizes:
             return
-        for suffix, data in ((".doc", np.concatenate(doc_ids).astype("<i8")), (".len", np.array(sizes, "<u8"))):
+        sizes = np.concatenate(sizes)
+        for suffix, data in ((".doc", np.concatenate(doc_ids).astype("<i8")), (".len", sizes.astype("<u8"))):
             with write_file(f"{folder}/part-{name}{suffix}") as out:
                 out.write(data.tobytes())
-        yield pa.RecordBatch.from_pydict({"part": [name], "first_doc": [int(first)], "n_docs": [len(sizes)], "n_ids": [sum(sizes)]})
+        yield pa.RecordBatch.from_pydict({"part": [name], "first_doc": [int(first)], "n_docs": [len(sizes)], "n_ids": [int(sizes.sum())]})
 
     in_order = docs.select(F.col("doc_id").cast("bigint"), "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id")
     in_order.mapInArrow(encode, PART).write.parquet(f"{folder}/written")
@@ -146,7 +171,7 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, folder: str, end_id:
                     out.write(np.concatenate([[base], base + np.cumsum(sizes)]).astype("<u8").tobytes())
             yield batch
 
-    parts = parts.withColumn("id_type", F.lit(kind)).repartition("part")
+    parts = parts.withColumn("id_type", F.lit(kind)).repartition(shuffle_partitions(spark), "part")
     parts.mapInArrow(place, parts.schema).write.parquet(f"{folder}/parts")
 
 
@@ -176,7 +201,7 @@ def read_token_index(spark: SparkSession, folder: str) -> DataFrame:
                         ["doc_id", "start", "n_tokens", "ids_crc32"],
                     )
 
-    return spark.read.parquet(f"{folder}/parts").select("part", "id_type").repartition("part").mapInArrow(read, INDEX)
+    return spark.read.parquet(f"{folder}/parts").select("part", "id_type").repartition(shuffle_partitions(spark), "part").mapInArrow(read, INDEX)
 
 
 def token_file_report(spark: SparkSession, tables_dir: str, tokenizer_file: str | None = None) -> DataFrame:

@@ -3,6 +3,7 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 from tokenizers import Tokenizer
 
 from commentflow.llm.token_files import WordEncoder, read_token_index, write_token_files
@@ -13,10 +14,11 @@ FILE = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
 def test_words_encode_as_their_text():
     rng = random.Random(3)
-    parts = ["the", "It's", "'s", " ", "  ", "\n", "　", "\u0085", "é", "e", "́", "<|endoftext|>", "<|end", "ÀB", "12", "...", "😀", "\x1c", "​", "﻿", "İ", "ß"]
+    parts = ["the", "It's", "'s", " ", "  ", "\n", "　", "\u0085", "é", "e", "́", "<|endoftext|>", "<|end", "ÀB", "12", "...", "😀", "\x1c", "​", "﻿", "İ", "ß", "H", "\u0331", "E", ".", ",#", "'S", "\t"]
     texts = ["".join(rng.choice(parts) for _ in range(rng.randint(0, 30))) for _ in range(3000)]
     encoder, tokenizer = WordEncoder(FILE), Tokenizer.from_file(FILE)
-    for text, ids in zip(texts, encoder.encode(texts)):
+    ids, ends = encoder.encode(pa.array([None, *texts]).slice(1))
+    for text, ids in zip(texts, np.split(ids, ends[:-1])):
         assert list(ids) == tokenizer.encode(text, add_special_tokens=False).ids, repr(text)
 
 
