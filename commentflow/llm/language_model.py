@@ -1,25 +1,24 @@
-"""Stupid-backoff language model scores, computed as joins.
-
-The counts of words and word pairs over the whole corpus are tables, partitioned
-by the hash of what they count. A pair seen at least ``min_count`` times scores
-its count over that of its first word; any other word scores its own share of
-the corpus times ``backoff``. Pairs below the cut-off count as unseen, so what
-only one document holds doesn't vouch for itself.
-
-A document's score is a sum: the backed-off score of every word, and for each
-seen pair the difference to it. So documents meet each table in one join.
+"""Stupid-backoff language model scores, with counts of the whole corpus.
+
+A pair of words seen at least ``min_count`` times scores its count over that of
+its first word; any other word scores its own share of the corpus times
+``backoff``. Pairs below the cut-off count as unseen, so what only one document
+holds doesn't vouch for itself.
+
+Documents are dealt into blocks. A block asks once for each different word and
+pair in it, with its own count, and gets the count in the whole corpus back.
+The counting is spread over ranges of the hashes of words and pairs, so tasks
+stay small however large the corpus is, and only packed hashes and counts are
+sent around.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from commentflow.llm.columns import text_key
 from commentflow.llm.hashing import GOLDEN, mix, word_hashes
 from commentflow.session import checkpoint_root, ship_package
 from commentflow.sources.tables import read_table
@@ -27,65 +26,102 @@ from commentflow.sources.tables import read_table
 BACKOFF = 0.4
 MIN_COUNT = 2
 START = np.uint64(1)  # stands before the first word of a text
+BLOCK_BYTES = 4_000_000  # of text in a block
+RANGE_BYTES = 16_000_000  # of text for each range of hashes that is counted in one go
+
 
+def _packed(counts: np.ndarray) -> bytes:
+    """Whole numbers in as few bytes each as the largest needs."""
+    return counts.astype(np.min_scalar_type(int(counts.max()))).tobytes() if len(counts) else b""
 
-def _pairs(texts: DataFrame) -> DataFrame:
-    """``doc, pair, first, word, n``: each text's different word pairs with their number."""
 
-    def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for start in range(0, len(batch), 500):
-                part = batch.slice(start, 500)
-                out = []
-                for doc, text in zip(part.column(0).to_pylist(), part.column(1)):
-                    w = word_hashes(text.as_py())
-                    before = np.concatenate([[START], w[:-1]]).astype(np.uint64) if len(w) else w
-                    pair, at, n = np.unique(mix(before + mix(w + GOLDEN)), return_index=True, return_counts=True)
-                    out.append((np.full(len(pair), doc, np.int64), pair.view(np.int64), before[at].view(np.int64), w[at].view(np.int64), n))
-                if out:
-                    yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(x)) for x in zip(*out)], ["doc", "pair", "first", "word", "n"])
+def _unpacked(data: bytes, n: int) -> np.ndarray:
+    return np.frombuffer(data, f"u{len(data) // n}") if n else np.zeros(0, np.uint8)
 
-    return texts.select("doc", "text").mapInArrow(convert, "doc bigint, pair bigint, first bigint, word bigint, n bigint")
+
+class _Block:
+    """The words of a block's texts in a row, and its different words and pairs by hash."""
+
+    def __init__(self, texts: pa.ChunkedArray) -> None:
+        found = [None if t is None else np.concatenate([[START], word_hashes(t)]).astype(np.uint64) for t in texts.to_pylist()]
+        sizes = np.array([0 if w is None else len(w) for w in found], np.int64)
+        words = np.concatenate([np.zeros(0, np.uint64), *[w for w in found if w is not None]])
+        begins = np.zeros(len(words), bool)
+        begins[(np.cumsum(sizes) - sizes)[sizes > 0]] = True
+        self.n_texts = len(sizes)
+        self.at = np.flatnonzero(~begins)  # words, without the starts of texts
+        self.text_of = np.repeat(np.arange(len(sizes)), sizes)[self.at]
+        pairs = mix(words[self.at - 1] + mix(words[self.at] + GOLDEN))
+        self.keys, self.places, self.counts = np.unique(np.concatenate([words, pairs]), return_inverse=True, return_counts=True)
+        self.n_places = len(words)
+
+    def bounds(self, n_ranges: int) -> np.ndarray:
+        """Where each of ``n_ranges`` equal ranges of hashes begins in ``keys``, and the end."""
+        starts = [2**64 * i // n_ranges for i in range(n_ranges)]
+        return np.append(np.searchsorted(self.keys, np.array(starts, np.uint64)), len(self.keys))
 
 
 def score_documents(docs: DataFrame, backoff: float = BACKOFF, min_count: int = MIN_COUNT) -> DataFrame:
     """One row per document: ``doc_id, n_words, score, mean_score`` (natural logarithms).
 
     Words are runs between ASCII white space with A-Z lower-cased. Documents
-    without words score 0 with a null mean. Scores depend on the text alone, so
-    repeated rows and ids share those of their text; every row counts in the
-    corpus. Words and pairs are compared by 64-bit hashes.
+    without words score 0 with a null mean. Every row counts in the corpus, also
+    where ids or texts repeat. Words and pairs are compared by 64-bit hashes.
     """
     spark = docs.sparkSession
     ship_package(spark)
     checkpoint_root(spark)
-    keyed = docs.select("doc_id", F.xxhash64(text_key(F.coalesce("text", F.lit("")))).alias("doc"), "text")
-    pairs = _pairs(keyed)
-    words = pairs.groupBy("word").agg(F.sum("n").alias("of_word")).checkpoint()
-    total = words.agg(F.coalesce(F.sum("of_word"), F.lit(0))).first()[0]
-    starts = keyed.where("text is not null").count()
-    seen = pairs.groupBy("pair").agg(F.sum("n").alias("of_pair"), F.min("first").alias("first"), F.min("word").alias("word")).where(F.col("of_pair") >= min_count)
-    firsts = words.select(F.col("word").alias("first"), F.col("of_word").alias("of_first"))
-    gains = (
-        seen.join(words, "word")
-        .join(firsts, "first", "left")
-        .select("pair", (F.log("of_pair") - F.log(F.coalesce("of_first", F.lit(max(starts, 1)))) - F.log(F.lit(backoff) * F.col("of_word") / F.lit(max(total, 1)))).alias("gain"))
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    n_blocks, n_ranges = 1 + size // BLOCK_BYTES, 1 + size // RANGE_BYTES
+    blocks = docs.select("doc_id", "text", F.pmod(F.xxhash64("doc_id", "text"), F.lit(n_blocks)).alias("block"))
+
+    def ask(texts: pa.Table) -> pa.Table:
+        block = _Block(texts["text"])
+        bounds = block.bounds(n_ranges)
+        parts = [slice(a, b) for a, b in zip(bounds[:-1], bounds[1:])]
+        return pa.table({
+            "block": pa.array([texts["block"][0].as_py()] * n_ranges, pa.int64()),
+            "range": pa.array(range(n_ranges), pa.int64()),
+            "keys": pa.array([block.keys[p].tobytes() for p in parts], pa.binary()),
+            "counts": pa.array([_packed(block.counts[p]) for p in parts], pa.binary()),
+        })
+
+    def count(asked: pa.Table) -> pa.Table:
+        keys = [np.frombuffer(k, np.uint64) for k in asked["keys"].to_pylist()]
+        own = [_unpacked(c, len(k)) for c, k in zip(asked["counts"].to_pylist(), keys)]
+        _, places = np.unique(np.concatenate(keys), return_inverse=True)
+        totals = np.bincount(places, np.concatenate(own)).astype(np.int64)[places]
+        answers = np.split(totals, np.cumsum([len(k) for k in keys])[:-1])
+        return pa.table({"block": asked["block"], "range": asked["range"], "counts": pa.array(map(_packed, answers), pa.binary())})
+
+    def score(texts: pa.Table, answers: pa.Table) -> pa.Table:
+        block = _Block(texts["text"])
+        sizes = np.diff(block.bounds(n_ranges))
+        parts = answers.sort_by("range")["counts"].to_pylist()
+        logs = np.concatenate([_unpacked(c, n).astype(np.float64) for c, n in zip(parts, sizes)])[block.places]
+        of_word, of_pair = logs[: block.n_places], logs[block.n_places :]
+        seen = of_pair >= min_count
+        logs = np.log(np.where(seen, of_pair / of_word[block.at - 1], of_word[block.at]))
+        per_text = lambda values=None: np.bincount(block.text_of, values, block.n_texts)
+        return pa.table({
+            "doc_id": texts["doc_id"],
+            "n_words": pa.array(per_text().astype(np.int64)),
+            "n_unseen": pa.array(per_text(~seen).astype(np.int64)),
+            "logs": pa.array(per_text(logs).astype(np.float64)),
+        })
+
+    asked = blocks.groupBy("block").applyInArrow(ask, "block bigint, range bigint, keys binary, counts binary")
+    answers = asked.groupBy("range").applyInArrow(count, "block bigint, range bigint, counts binary")
+    id_type = docs.schema["doc_id"].dataType.simpleString()
+    scored = (
+        blocks.groupBy("block").cogroup(answers.groupBy("block"))
+        .applyInArrow(score, f"doc_id {id_type}, n_words bigint, n_unseen bigint, logs double")
         .checkpoint()
     )
-    copies = keyed.groupBy("doc").agg(F.count(F.lit(1)).alias("copies"))
-    base = pairs.join(words, "word").groupBy("doc").agg(F.sum("n").alias("n_words"), F.sum(F.col("n") * F.log(F.lit(backoff) * F.col("of_word") / F.lit(max(total, 1)))).alias("base"))
-    more = pairs.select("doc", "pair", "n").join(gains, "pair").groupBy("doc").agg(F.sum(F.col("n") * F.col("gain")).alias("more"))
-    scores = base.join(more, "doc", "left").join(copies, "doc").select(
-        "doc",
-        (F.col("n_words") / F.col("copies")).cast("bigint").alias("n_words"),
-        ((F.col("base") + F.coalesce("more", F.lit(0.0))) / F.col("copies")).alias("score"),
-    ).checkpoint()
-    return keyed.select("doc_id", "doc").join(scores, "doc", "left").select(
-        "doc_id",
-        F.coalesce("n_words", F.lit(0)).alias("n_words"),
-        F.coalesce("score", F.lit(0.0)).alias("score"),
-        (F.col("score") / F.col("n_words")).alias("mean_score"),
-    )
+    total = scored.agg(F.sum("n_words")).first()[0] or 1
+    return scored.select(
+        "doc_id", "n_words", (F.col("logs") + F.col("n_unseen") * F.log(F.lit(backoff / total))).alias("score")
+    ).withColumn("mean_score", F.when(F.col("n_words") > 0, F.col("score") / F.col("n_words")))
 
 
 def language_model_report(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,6 +1,8 @@
 import math
+import random
 from collections import Counter
 
+from commentflow.llm import language_model
 from commentflow.llm.language_model import score_documents
 
 
@@ -24,3 +26,13 @@ def test_equals_plain_scores(make_docs):
         assert rows[i]["n_words"] == len((texts[i] or "").split())
     assert rows[4]["mean_score"] is None
     assert score_documents(make_docs(["a"]).where("false")).count() == 0
+
+
+def test_counts_are_those_of_all_blocks(make_docs, monkeypatch):
+    """Made-up texts over many blocks and ranges."""
+    monkeypatch.setattr(language_model, "BLOCK_BYTES", 2_000)
+    monkeypatch.setattr(language_model, "RANGE_BYTES", 5_000)
+    rng = random.Random(3)
+    texts = [" ".join(f"w{int(rng.paretovariate(0.7)) % 5000}" for _ in range(rng.randint(0, 60))) for _ in range(400)]
+    rows = {r["doc_id"]: r["score"] for r in score_documents(make_docs(texts)).collect()}
+    assert all(math.isclose(rows[i], want, abs_tol=1e-9) for i, want in enumerate(plain(texts)))
