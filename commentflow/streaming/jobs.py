@@ -18,7 +18,7 @@ from commentflow.functions.scoring import DEFAULT_THRESHOLD
 from commentflow.operators import corpus
 from commentflow.operators.analytics import normalized_comment, source_of
 from commentflow.operators.scoring import SCORE_COLUMNS, with_envelope, with_scores
-from commentflow.plans.jobs import KeyedTable
+from commentflow.plans.jobs import KeyedTable, print_lines
 from commentflow.sources.tables import RECORD_KEY
 
 # How long a record's key is remembered after the record was first read. A replay
@@ -91,15 +91,16 @@ def topic_mirror(stream: DataFrame, path: str, checkpoint: str, retention: str =
 
 
 def console_scores(stream: DataFrame, checkpoint: str, backend=None, retention: str = DEFAULT_RETENTION,
-                   trigger: dict | None = None, rows: int = 2**31 - 1) -> StreamingQuery:
-    """Print every row of each micro-batch of scored results to standard output, values uncut."""
+                   trigger: dict | None = None) -> StreamingQuery:
+    """Print every row of each micro-batch of scored results to standard output, as a line of JSON with nothing cut."""
     use_rocksdb_state(stream.sparkSession)
     scored = score_records(drop_replays(stream, retention), backend).select(*SCORE_COLUMNS)
-    w = (
-        scored.writeStream.format("console").outputMode("append")
-        .option("checkpointLocation", checkpoint).option("truncate", "false").option("numRows", str(rows))
-    )
-    return _trigger(w, trigger).start()
+
+    def show(batch: DataFrame, batch_id: int) -> None:
+        print(f"Batch: {batch_id}")
+        print_lines(batch.select(F.to_json(F.struct(*SCORE_COLUMNS), {"ignoreNullFields": "false"})))
+
+    return _trigger(scored.writeStream.foreachBatch(show).option("checkpointLocation", checkpoint), trigger).start()
 
 
 def batch_tagged(stream: DataFrame, path: str, checkpoint: str, trigger: dict | None = None,

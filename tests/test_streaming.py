@@ -1,3 +1,4 @@
+import json
 import time
 
 from commentflow.operators.scoring import score_messages
@@ -63,3 +64,13 @@ def test_lagging_partition_loses_nothing(spark, tmp_path):
         sj.topic_mirror(FileTopic(topic).stream(spark), out, ck).awaitTermination()
     rows = spark.read.parquet(out).groupBy("partition_id").count().collect()
     assert {r["partition_id"]: r["count"] for r in rows} == {0: 10, 1: 10}
+
+
+def test_console_shows_every_record_in_full(spark, small, tmp_path, capfd):
+    m = messages(spark, small)
+    m.write.parquet(str(tmp_path / "topic"))
+    sj.console_scores(FileTopic(str(tmp_path / "topic")).stream(spark), str(tmp_path / "ck")).awaitTermination()
+    lines = capfd.readouterr().out.splitlines()
+    shown = [json.loads(x) for x in lines if x.startswith("{")]
+    records = score_messages(m).select("msg_offset", "value", "error").collect()
+    assert sorted((r["msg_offset"], r["value"] or "", r["error"] or "") for r in shown) == sorted((o, v or "", e or "") for o, v, e in records)
