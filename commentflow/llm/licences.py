@@ -11,7 +11,7 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -21,7 +21,6 @@ from commentflow.llm.licence_notices import NOTICES
 from commentflow.session import ship_package
 
 LICENCE_FILE = r"(?i)(^|/)(licen[cs]e|copying)([.-][^/]*)?$"
-PASSAGES = 3  # tried for each notice in a text
 MIN_COSINE = 0.85
 _WORDS = re.compile(r"[^\W\d_]+|[0-9]+(?:[.][0-9]+)*")
 _POINT_ZERO = re.compile(r"(?<=[0-9])[.]0(?![.]?[0-9])")
@@ -55,7 +54,7 @@ class NoticeIndex:
     def _norm(self, bag: Counter) -> float:
         return math.sqrt(sum((n * self.idf.get(w, self.unknown)) ** 2 for w, n in bag.items()))
 
-    def _cosine(self, i: int, words: list[str]) -> float:
+    def _cosine(self, i: int, words: Sequence[str]) -> float:
         """Of a notice and a passage; 0 if the passage lacks a number of the notice, as that makes another version."""
         bag = Counter(words)
         if not self.numbers[i] <= bag.keys():
@@ -65,20 +64,25 @@ class NoticeIndex:
     def best(self, text: str) -> tuple[float, str]:
         """The highest cosine of a notice with a passage of its length anywhere in the text, and its licence.
 
-        Passages are tried where most word pairs of the notice fall into place.
-        Ties go to the earlier passage, as licence texts begin with their own
-        name and may mention other licences later.
+        Every passage is tried in which a word pair of the notice falls into
+        place, repeated ones once. Ties go to the earlier passage, as licence
+        texts begin with their own name and may mention other licences later.
         """
         words = _words(text)
-        starts: dict[int, Counter] = {}
+        starts: dict[int, set[int]] = {}
         for at, pair in enumerate(zip(words, words[1:])):
             for i, place in self.pairs.get(pair, ()):
-                starts.setdefault(i, Counter())[max(at - place, 0)] += 1
+                starts.setdefault(i, set()).add(max(at - place, 0))
+        numbers = {w for w in words if w[0].isdigit()} if starts else set()
         top = (0.0, 0, "")
         for i, found in starts.items():
-            for start, _ in found.most_common(PASSAGES):
-                cosine = round(self._cosine(i, words[start : start + self.sizes[i]]), 6)
-                top = max(top, (cosine, -start, self.names[i]))
+            if not self.numbers[i] <= numbers:
+                continue
+            passages: dict[tuple[str, ...], int] = {}
+            for start in sorted(found):
+                passages.setdefault(tuple(words[start : start + self.sizes[i]]), start)
+            for passage, start in passages.items():
+                top = max(top, (round(self._cosine(i, passage), 6), -start, self.names[i]))
         return top[0], top[2]
 
 

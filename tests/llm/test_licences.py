@@ -53,3 +53,11 @@ def test_notices_from_a_table(spark):
     table = spark.createDataFrame([("House-1.0", "House rules, version 1.0, apply"), (None, "x y")], "licence string, text string")
     files = spark.createDataFrame([("a", "Note: the house rules version 1 apply here."), ("b", "MIT License")], "path string, text string")
     assert {r["path"]: r["notice"] for r in recognise_notices(files, read_notices(table)).collect()} == {"a": "House-1.0", "b": None}
+
+
+def test_a_notice_is_found_behind_many_near_misses():
+    """A made-up notice in another word order, after notices of another version in the usual order."""
+    index = NoticeIndex({"House-1.0": ["House rules version 1.0 apply here"]})
+    others = "House rules version 3.0 apply here. " * 5
+    assert index.best(others) == (0.0, "")
+    assert index.best(others + "House rules apply here, version 1.0.") == (1.0, "House-1.0")
