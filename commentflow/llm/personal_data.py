@@ -61,6 +61,7 @@ FEATURES = {
     "letters_near": r"regexp_count(concat(before, after), '\\p{L}')",
 }
 CONTEXT = 24  # characters before a span that its features see
+EXAMPLES_PER_TASK = 20_000  # small sets of examples need no more tasks than this
 
 
 def propose_spans(docs: DataFrame) -> DataFrame:
@@ -110,22 +111,19 @@ def _assembler() -> VectorAssembler:
     return VectorAssembler(inputCols=list(FEATURES), outputCol="features", handleInvalid="keep")
 
 
-def train_trees(
-    judged: DataFrame, sample_rows: int = 20_000, precision: float = 0.98, rounds: int = 8
-) -> tuple[GBTClassificationModel, float] | None:
+def train_trees(judged: DataFrame, precision: float = 0.98, rounds: int = 8) -> tuple[GBTClassificationModel, float] | None:
     """Boosted trees and the score above which held-out candidates are personal data with ``precision``.
 
-    Fitted on about ``sample_rows`` candidates, a third of them held out for the
-    threshold. None when the candidates have no two classes to tell apart, or no
-    score is precise enough.
+    Every example counts: a third of them, by the text of the match, is held out
+    for the threshold, and the trees are fitted on all others. None when the
+    candidates have no two classes to tell apart, or no score is precise enough.
     """
     examples = judged.where(F.col("example").isNotNull())
-    counts = {r["example"]: r["n"] for r in examples.groupBy("example").agg(F.count(F.lit(1)).alias("n")).collect()}
-    if len(counts) < 2:
+    n_examples = examples.count()
+    if not n_examples:
         return None
-    draw = F.pmod(F.xxhash64("key", "kind", "start"), F.lit(1_000_000))
-    some = examples.where(draw < int(1_000_000 * min(1.0, sample_rows / sum(counts.values()))))
-    rows = _assembler().transform(some.withColumn("part", F.pmod(F.xxhash64("match"), F.lit(3)))).select("features", "example", "part").coalesce(4).persist()
+    parted = examples.withColumn("part", F.pmod(F.xxhash64("match"), F.lit(3)))
+    rows = _assembler().transform(parted).select("features", "example", "part").coalesce(1 + n_examples // EXAMPLES_PER_TASK).persist()
     learn = rows.where("part > 0")
     if learn.select("example").distinct().count() < 2:
         rows.unpersist()

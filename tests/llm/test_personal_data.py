@@ -1,7 +1,10 @@
 import random
 import re
 
-from commentflow.llm.personal_data import find_personal_data, redact, with_spans
+from pyspark.sql import functions as F
+
+from commentflow.llm import personal_data
+from commentflow.llm.personal_data import FEATURES, find_personal_data, redact, train_trees, with_spans
 
 PATTERNS = {
     "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
@@ -56,3 +59,22 @@ def test_secrets_are_learned_and_clean_text_stays(make_docs):
     assert rows[125] == "call <phone> or <email>"
     assert redact(docs).columns == docs.columns
     assert redact(docs.where("false")).count() == 0
+
+
+def test_trees_learn_from_every_example(spark, monkeypatch):
+    """More made-up examples than one task takes: all but the held-out third are fitted."""
+    fitted = []
+
+    class Classifier(personal_data.GBTClassifier):
+        def fit(self, rows):
+            fitted.append(rows.count())
+            return super().fit(rows)
+
+    monkeypatch.setattr(personal_data, "GBTClassifier", Classifier)
+    rows = spark.range(45_000).select(
+        F.col("id").alias("key"), F.lit("secret").alias("kind"), F.lit(0).alias("start"), F.col("id").cast("string").alias("match"),
+        (F.col("id") % 2).cast("int").alias("example"), *[(F.col("id") % 2).cast("double").alias(f) for f in FEATURES],
+    )
+    _, threshold = train_trees(rows, rounds=1)
+    assert fitted == [rows.where("pmod(xxhash64(match), 3) > 0").count()]
+    assert threshold > 0.5
