@@ -29,7 +29,7 @@ from commentflow.session import ship_package
 from commentflow.sources.tables import read_table
 
 SPACE = "\u2581"  # stands for a space in the vocabulary
-BATCH_CHARS = 3_000_000
+BATCH_CHARS = 800_000  # in one lattice; larger ones take more memory and no less time
 BYTE_MARK = 0x10FF00  # characters from here stand for single bytes inside a lattice
 BREAK = BYTE_MARK + ord("\n")
 STEP = 0x100000001B3
