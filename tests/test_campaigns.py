@@ -5,7 +5,7 @@ import pytest
 
 from commentflow.operators.campaigns import repost_campaigns, thread_opinion
 from commentflow.operators.components import connected_components
-from commentflow.operators.similar_sets import similar_pairs
+from commentflow.operators.similar_sets import candidate_pairs, similar_pairs
 
 
 @pytest.mark.parametrize("min_jaccard", [0.8, 0.5, 1.0])
@@ -19,6 +19,14 @@ def test_similar_pairs_equal_brute_force(spark, min_jaccard):
     assert got == {k: v for k, v in expected.items() if v >= min_jaccard}
 
 
+def test_frequent_items_make_few_candidates(spark):
+    """Made-up sets of frequent items that share a few each, and none nearly all."""
+    rng = random.Random(10)
+    sets = [(i, [str(w) for w in rng.sample(range(200), rng.randint(8, 40))]) for i in range(2000)]
+    frame = spark.createDataFrame(sets, "id bigint, items array<string>")
+    assert candidate_pairs(frame, 0.8).count() < len(sets) / 10
+
+
 def plain_campaigns(comments):
     sets = {(u, p): set(c.lower().split()) for u, p, c in comments}
     sets = {k: s for k, s in sets.items() if len(s) >= 5}
