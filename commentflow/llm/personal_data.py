@@ -4,7 +4,7 @@ Generators propose spans. Well-formed email addresses, IP addresses, card and
 phone numbers are kept as they are. Everything else a generator proposes, such
 as phone numbers without a country code and secrets, is scored by gradient
 boosted trees on its format and its surroundings, and kept above the lowest
-score that was precise enough on held-out candidates.
+score that was precise enough on candidates that the trees hadn't seen.
 
 The trees learn from the candidates themselves: well-formed ones, and long
 tokens that a word like "password" introduces, are examples of personal data;
@@ -112,29 +112,31 @@ def _assembler() -> VectorAssembler:
 
 
 def train_trees(judged: DataFrame, precision: float = 0.98, rounds: int = 8) -> tuple[GBTClassificationModel, float] | None:
-    """Boosted trees and the score above which held-out candidates are personal data with ``precision``.
+    """Boosted trees and the score above which candidates they haven't seen are personal data with ``precision``.
 
-    Every example counts: a third of them, by the text of the match, is held out
-    for the threshold, and the trees are fitted on all others. None when the
-    candidates have no two classes to tell apart, or no score is precise enough.
+    Every example counts for both. Cut in halves by the text of the match, each
+    half is scored by trees fitted on the other, and all these scores together
+    give the threshold. The trees returned are fitted on all examples. None when
+    a half has no two classes to tell apart, or no score is precise enough.
     """
     examples = judged.where(F.col("example").isNotNull())
     n_examples = examples.count()
     if not n_examples:
         return None
-    parted = examples.withColumn("part", F.pmod(F.xxhash64("match"), F.lit(3)))
-    rows = _assembler().transform(parted).select("features", "example", "part").coalesce(1 + n_examples // EXAMPLES_PER_TASK).persist()
-    learn = rows.where("part > 0")
-    if learn.select("example").distinct().count() < 2:
+    halved = examples.withColumn("half", F.pmod(F.xxhash64("match"), F.lit(2)))
+    rows = _assembler().transform(halved).select("features", "example", "half").coalesce(1 + n_examples // EXAMPLES_PER_TASK).persist()
+    if rows.select("half", "example").distinct().count() < 4:
         rows.unpersist()
         return None
-    model = GBTClassifier(labelCol="example", maxIter=rounds, maxDepth=4, stepSize=0.3, seed=1, minInstancesPerNode=5).fit(learn)
+    trees = GBTClassifier(labelCol="example", maxIter=rounds, maxDepth=4, stepSize=0.3, seed=1, minInstancesPerNode=5)
+    first, second = [trees.fit(rows.where(F.col("half") != half)).transform(rows.where(F.col("half") == half)) for half in (0, 1)]
     bins = (
-        model.transform(rows.where("part = 0"))
+        first.unionByName(second)
         .groupBy(F.floor(vector_to_array("probability")[1] * 100).alias("bin"))
         .agg(F.sum("example").alias("hits"), F.count(F.lit(1)).alias("n"))
         .collect()
     )
+    model = trees.fit(rows)
     rows.unpersist()
     best, hits, n = None, 0, 0
     for r in sorted(bins, key=lambda r: -r["bin"]):

@@ -62,7 +62,7 @@ def test_secrets_are_learned_and_clean_text_stays(make_docs):
 
 
 def test_trees_learn_from_every_example(spark, monkeypatch):
-    """More made-up examples than one task takes: all but the held-out third are fitted."""
+    """More made-up examples than one task takes: each half is scored by trees of the other, and the last trees fit all."""
     fitted = []
 
     class Classifier(personal_data.GBTClassifier):
@@ -76,5 +76,6 @@ def test_trees_learn_from_every_example(spark, monkeypatch):
         (F.col("id") % 2).cast("int").alias("example"), *[(F.col("id") % 2).cast("double").alias(f) for f in FEATURES],
     )
     _, threshold = train_trees(rows, rounds=1)
-    assert fitted == [rows.where("pmod(xxhash64(match), 3) > 0").count()]
+    half = rows.where("pmod(xxhash64(match), 2) = 1").count()
+    assert fitted == [half, 45_000 - half, 45_000]
     assert threshold > 0.5
