@@ -16,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from commentflow.functions.scoring import DEFAULT_THRESHOLD
 from commentflow.operators import corpus
-from commentflow.operators.analytics import normalized_comment, source_of
+from commentflow.operators.analytics import cleaned_comments, source_of
 from commentflow.operators.scoring import SCORE_COLUMNS, with_envelope, with_scores
 from commentflow.plans.jobs import KeyedTable, print_lines
 from commentflow.sources.tables import RECORD_KEY
@@ -211,9 +211,8 @@ def source_sentiment(stream: DataFrame, table_path: str, checkpoint: str, backen
 def new_comment_alerts(stream: DataFrame, path: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Emit each cleaned comment the first time it is seen; the seen set lives in state."""
     use_rocksdb_state(stream.sparkSession)
-    env = with_envelope(stream.select(*RECORD_KEY, "msg_value"))
-    norms = env.where(F.col("text").isNotNull()).select(normalized_comment().alias("norm"), *RECORD_KEY)
-    firsts = norms.where(F.col("norm") != F.lit("")).dropDuplicates(["norm"])
+    env = with_envelope(stream.select(*RECORD_KEY, "msg_time", "msg_value"))
+    firsts = cleaned_comments(env).select("norm", *RECORD_KEY).dropDuplicates(["norm"])
     return write_files(firsts, path, checkpoint, "json", trigger)
 
 

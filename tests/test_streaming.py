@@ -1,6 +1,7 @@
 import json
 import time
 
+from commentflow.functions.text import DELETED_CLASS
 from commentflow.operators.scoring import score_messages
 from commentflow.plans.jobs import FileTopic, KeyedTable
 from commentflow.sources.tables import RECORD_KEY, messages
@@ -74,3 +75,13 @@ def test_console_shows_every_record_in_full(spark, small, tmp_path, capfd):
     shown = [json.loads(x) for x in lines if x.startswith("{")]
     records = score_messages(m).select("msg_offset", "value", "error").collect()
     assert sorted((r["msg_offset"], r["value"] or "", r["error"] or "") for r in shown) == sorted((o, v or "", e or "") for o, v, e in records)
+
+
+def test_alerts_clean_each_comment_once(spark, small, tmp_path):
+    topic = str(tmp_path / "topic")
+    messages(spark, small).write.parquet(topic)
+    q = sj.new_comment_alerts(FileTopic(topic).stream(spark), str(tmp_path / "out"), str(tmp_path / "ck"))
+    q.awaitTermination()
+    assert q._jsq.explainInternal(False).count(DELETED_CLASS) == 1
+    alerts = spark.read.json(str(tmp_path / "out"))
+    assert alerts.count() == alerts.select("norm").distinct().count() > 0

@@ -2,7 +2,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from commentflow.functions.text import WHITESPACE, clean_text, contains_word, strip_text, words
+from commentflow.functions.text import VIETNAMESE_LOWER, WHITESPACE, clean_text, contains_word, strip_text, words
 
 # Cleaning cases: input, expected output after strip then clean.
 CLEAN_CASES = [
@@ -58,3 +58,8 @@ def test_clean_is_idempotent_subsequence(spark, texts):
         it = iter(src)
         assert all(ch in it for ch in out)
 
+
+def test_cleaning_keeps_exactly_the_listed_letters(spark):
+    every = "".join(chr(c) for c in range(1, 0x2100))
+    kept = spark.range(1).select(clean_text(F.lit(every))).first()[0]
+    assert kept == "".join(c for c in every if c in WHITESPACE or c in VIETNAMESE_LOWER or (c.isascii() and c.isalpha()))
