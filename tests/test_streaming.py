@@ -85,3 +85,13 @@ def test_alerts_clean_each_comment_once(spark, small, tmp_path):
     assert q._jsq.explainInternal(False).count(DELETED_CLASS) == 1
     alerts = spark.read.json(str(tmp_path / "out"))
     assert alerts.count() == alerts.select("norm").distinct().count() > 0
+
+
+def test_records_keep_the_batch_that_delivered_them_first(spark, tmp_path):
+    row = "'t' topic, 0 partition_id, id msg_offset, timestamp'2026-06-02 08:00:00' msg_time, 0 time_type, binary('k') msg_key, binary('hi') msg_value"
+    topic, out = str(tmp_path / "topic"), str(tmp_path / "out")
+    for start, stop in [(0, 5), (3, 8), (7, 10)]:  # the first records of a batch repeat the last ones of the batch before
+        _stage(spark, spark.range(start, stop, 1, 1).selectExpr(*row.split(", ")), topic, "true")
+    sj.batch_tagged(FileTopic(topic).stream(spark, max_files_per_trigger=1), out, str(tmp_path / "ck")).awaitTermination()
+    got = {r["msg_offset"]: r["batch_id"] for r in sj.first_batches(spark, out).collect()}
+    assert got == {**dict.fromkeys(range(5), 0), **dict.fromkeys(range(5, 8), 1), 8: 2, 9: 2}
