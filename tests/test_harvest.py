@@ -1,8 +1,12 @@
+from pathlib import Path
+from urllib.parse import urlparse
+
 import pyarrow.parquet as pq
 
 from commentflow.operators import harvest
 from commentflow.operators.html import parse_links
 from commentflow.plans.jobs import ConsoleTopic, FileTopic, harvest_and_publish
+from commentflow.session import checkpoint_root
 from commentflow.sources.web import fetch_recorded
 
 
@@ -102,3 +106,18 @@ def test_connected_harvest(spark, tmp_path, capsys):
     assert sorted(sent) == sorted(bytes(r["value"]) for r in rows.collect())
     ConsoleTopic().publish(rows.where("pos = 1"))
     assert capsys.readouterr().out == '{"comment":""}\n'
+
+
+def test_recorded_bodies_are_not_stored_on_the_way(spark):
+    stored = lambda: sum(f.stat().st_size for f in Path(urlparse(checkpoint_root(spark)).path).rglob("*") if f.is_file())
+    answers = [("http://a/1", 301, "http://a/2", None), ("http://a/2", 301, "http://a/3", None), ("http://a/3", 200, None, b"x" * 1_000_000)]
+    urls, before = spark.createDataFrame([("http://a/1",), ("http://a/3",)], "url string"), stored()
+    pages = fetch_recorded(urls, spark.createDataFrame(answers, RESPONSES))
+    assert stored() - before < 1_000_000
+    assert [len(r["html"]) for r in pages.collect()] == [1_000_000] * 2
+
+
+def test_an_address_recorded_twice_gives_both_answers(spark):
+    answers = [("http://a/1", 301, "http://a/2", None), ("http://a/1", 200, None, b"one"), ("http://a/2", 200, None, b"two")]
+    pages = fetch_recorded(spark.createDataFrame([("http://a/1",)], "url string"), spark.createDataFrame(answers, RESPONSES))
+    assert sorted(r["html"] for r in pages.collect()) == ["one", "two"]
