@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from commentflow.session import checkpoint_root
 
 ROUNDING = 1e-9  # keeps sizes that should be whole numbers from falling to the wrong side
+PIECE_MASK = (1 << 40) - 1  # pieces are short, as most of what is shuffled is pieces; the few that meet by chance are compared
+FEW_PAIRS = 500_000  # up to so many, the ids of sets that met are broadcast, and the other sets aren't shuffled
 
 
 def _pieces(sets: DataFrame, min_jaccard: float) -> DataFrame:
@@ -35,7 +37,7 @@ def _pieces(sets: DataFrame, min_jaccard: float) -> DataFrame:
                  transform(parts, (s, p) -> struct(true as whole, p as part, s as code)),
                  transform(codes, c -> struct(false as whole, int(pmod(c, n_parts)) as part, parts[int(pmod(c, n_parts))] ^ c as code))))"""
         ))
-        .select("id", "n", "bits", "own", "whole", F.xxhash64("class", "part", "code").alias("piece"))
+        .select("id", "n", "bits", "own", "whole", F.xxhash64("class", "part", "code").bitwiseAND(F.lit(PIECE_MASK)).alias("piece"))
     )
 
 
@@ -67,8 +69,12 @@ def similar_pairs(sets: DataFrame, min_jaccard: float) -> DataFrame:
     """
     checkpoint_root(sets.sparkSession)
     known = sets.where(F.size("items") > 0).select(F.monotonically_increasing_id().alias("id"), "set_id", "items").checkpoint()
+    met = candidate_pairs(known, min_jaccard).checkpoint()
+    if met.count() <= FEW_PAIRS:
+        ids = met.select(F.explode(F.array("a", "b")).alias("id")).distinct()
+        known = known.join(F.broadcast(ids), "id", "left_semi")
     of = lambda side: known.select(F.col("id").alias(side), F.col("set_id").alias(f"_id_{side}"), F.col("items").alias(f"_{side}"))
     shared = F.size(F.array_intersect("_a", "_b"))
     jaccard = shared / (F.size("_a") + F.size("_b") - shared)
-    pairs = candidate_pairs(known, min_jaccard).join(of("a"), "a").join(of("b"), "b")
+    pairs = met.join(of("a"), "a").join(of("b"), "b")
     return pairs.select(F.col("_id_a").alias("a"), F.col("_id_b").alias("b"), jaccard.alias("jaccard")).where(F.col("jaccard") >= min_jaccard)

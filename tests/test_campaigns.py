@@ -27,6 +27,19 @@ def test_frequent_items_make_few_candidates(spark):
     assert candidate_pairs(frame, 0.8).count() < len(sets) / 10
 
 
+def test_only_sets_that_met_are_shuffled(spark):
+    frame = spark.createDataFrame([(i, [f"{i // 2}-{j}" for j in range(9 + i % 2)]) for i in range(100)], "set_id int, items array<string>")
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if the sets were many
+    try:
+        pairs = similar_pairs(frame, 0.8)
+        plan = pairs._jdf.queryExecution().executedPlan().toString()
+        assert pairs.count() == 50
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert plan.count("LeftSemi, BuildRight") == 2
+
+
 def plain_campaigns(comments):
     sets = {(u, p): set(c.lower().split()) for u, p, c in comments}
     sets = {k: s for k, s in sets.items() if len(s) >= 5}
